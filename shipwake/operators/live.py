@@ -149,3 +149,61 @@ def hit_test(probes: DataFrame, live: DataFrame, radius: int = 5) -> DataFrame:
     pairs = (pr.join(ships, ["_cx", "_cy"])
              .filter((F.abs(F.col("sx") - F.col("x")) <= radius) & (F.abs(F.col("sy") - F.col("y")) <= radius)))
     return pairs.groupBy("probe_id").agg(F.min_by("ShipMMSI", "first_seq").alias("ShipMMSI"))
+
+
+def position_intervals(positions: DataFrame, width: int = 1280, height: int = 720) -> DataFrame:
+    """Each plottable fix with the arrival-time interval during which it is its ship's map position.
+
+    A fix holds from its broker time until the next fix of the same ship (by
+    seq) arrives; the last fix of a ship never ends (``valid_to`` null).
+    """
+    from shipwake.operators.tracks import link_previous
+
+    linked = link_previous(positions, "ShipMMSI", ["seq"], F.floor(F.col("seq") / F.lit(1 << 20)),
+                           ["seq", "broker_time", "Latitude", "Longitude"])
+    closed = linked.filter(F.col("prev_seq").isNotNull()).select(
+        "ShipMMSI", F.col("prev_seq").alias("seq"), F.col("prev_Latitude").alias("Latitude"),
+        F.col("prev_Longitude").alias("Longitude"), F.col("prev_broker_time").alias("valid_from"),
+        F.col("broker_time").alias("valid_to"))
+    last = positions.groupBy("ShipMMSI").agg(
+        F.max("seq").alias("seq"), F.max_by("Latitude", "seq").alias("Latitude"),
+        F.max_by("Longitude", "seq").alias("Longitude"), F.max_by("broker_time", "seq").alias("valid_from")) \
+        .withColumn("valid_to", F.lit(None).cast("timestamp"))
+    intervals = closed.unionByName(last).filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    firsts = positions.groupBy("ShipMMSI").agg(F.min("seq").alias("first_seq"))
+    return project_to_pixels(intervals.join(firsts, "ShipMMSI"), width, height)
+
+
+def hit_test_as_of(probes: DataFrame, positions: DataFrame, radius: int = 5, bucket_seconds: int = 3600) -> DataFrame:
+    """Hit test against the live map as it stood at each click's time.
+
+    Fix intervals and clicks meet on (pixel cell, time bucket): an interval is
+    exploded into the time buckets it spans (open intervals up to the last
+    click), a click into the up to four cells its square touches.  The exact
+    pixel and time tests follow the equi-join; the hit is the candidate ship
+    seen first.
+    """
+    cell = 2 * radius + 1
+    bucket_us = bucket_seconds * 1_000_000
+    last_click = probes.agg(F.max("clicked_at")).first()[0]
+    if last_click is None:
+        return probes.select("probe_id", F.lit(None).cast("long").alias("ShipMMSI"), "clicked_at").limit(0)
+    horizon = F.unix_micros(F.lit(last_click).cast("timestamp"))
+    iv = position_intervals(positions)
+    start_b = F.floor(F.unix_micros("valid_from") / bucket_us)
+    end_b = F.floor(F.coalesce(F.unix_micros("valid_to"), horizon) / bucket_us)
+    iv = (iv.filter(F.col("valid_from") <= F.lit(last_click).cast("timestamp"))
+          .withColumn("_tb", F.explode(F.sequence(start_b, F.greatest(start_b, end_b))))
+          .withColumn("_cx", F.floor(F.col("x") / cell)).withColumn("_cy", F.floor(F.col("y") / cell))
+          .select("ShipMMSI", "first_seq", F.col("x").alias("sx"), F.col("y").alias("sy"), "valid_from",
+                  "valid_to", "_tb", "_cx", "_cy"))
+    pr = (probes.select("probe_id", "clicked_at", "x", "y")
+          .withColumn("_tb", F.floor(F.unix_micros("clicked_at") / bucket_us))
+          .withColumn("_cx", F.explode(cells_touched(F.col("x"), radius, cell)))
+          .withColumn("_cy", F.explode(cells_touched(F.col("y"), radius, cell))))
+    pairs = pr.join(iv, ["_tb", "_cx", "_cy"]).filter(
+        (F.abs(F.col("sx") - F.col("x")) <= radius) & (F.abs(F.col("sy") - F.col("y")) <= radius)
+        & (F.col("valid_from") <= F.col("clicked_at"))
+        & (F.col("valid_to").isNull() | (F.col("clicked_at") < F.col("valid_to"))))
+    return pairs.groupBy("probe_id").agg(F.min_by("ShipMMSI", "first_seq").alias("ShipMMSI"),
+                                         F.first("clicked_at").alias("clicked_at"))

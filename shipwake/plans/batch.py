@@ -421,3 +421,61 @@ def replay_recent_positions(spark: SparkSession, data_dir: str, horizon_seconds:
     records = messages.position_records(feed, keep=("seq", "broker_time"))
     return history.recent_positions(records, as_of, horizon_seconds).select(
         "seq", "broker_time", "ShipMMSI", "Latitude", "Longitude")
+
+
+# ---------------------------------------------------------------- map clicks in time
+
+def probe_ship_details(spark: SparkSession, data_dir: str, radius: int = 5) -> DataFrame:
+    """Each click answered with the registry row of the first-seen ship within ``radius`` pixels then."""
+    feed = _feed(spark, data_dir)
+    probes = T.read_table(spark, data_dir, T.MAP_PROBES)
+    positions = live.plottable(messages.raw_positions(feed, keep=("seq", "broker_time")))
+    hits = live.hit_test_as_of(probes, positions, radius)
+    load = registry.load_ships(feed, _register(spark, data_dir))
+    ships = load.table.select("MMSI", "ImoNumber", "ShipName", "MaximumStaticDraught", "Length", "Width",
+                              "timestamp", "source")
+    joined = hits.join(ships, (hits["ShipMMSI"] == ships["MMSI"])
+                       & ((ships["source"] == "existing") | (ships["timestamp"] <= hits["clicked_at"])))
+    return joined.select("probe_id", "ShipMMSI", "ImoNumber", "ShipName", "MaximumStaticDraught", "Length", "Width")
+
+
+# ---------------------------------------------------------------- files
+
+def export_position_report_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` PositionReports flattened, written as JSON files and read back."""
+    from shipwake.session import scratch_dir
+    from shipwake.sources.export import export_reports, read_exported_reports
+
+    sample = messages.first_n_reports(messages.position_reports(_feed(spark, data_dir)), n)
+    path = scratch_dir(spark, "report-sample")
+    export_reports(sample, path, "json")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sample.schema.fields)
+    return read_exported_reports(spark, path, schema).select(*sample.columns)
+
+
+def archive_messages_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive readable messages as CSV per type, read it back and count records per type."""
+    from shipwake.session import scratch_dir
+    from shipwake.sources.archive import archive_cells, read_archive, write_archive
+
+    path = scratch_dir(spark, "archive")
+    cells = archive_cells(_feed(spark, data_dir))
+    write_archive(cells, path)
+    back = read_archive(spark, path)
+    counts = back.groupBy(F.col("MessageType").alias("message_type")).agg(F.count(F.lit(1)).alias("n_messages"))
+    expected = cells.groupBy(F.col("MessageType").alias("message_type")).agg(F.count(F.lit(1)).alias("_expected"))
+    mismatched = counts.join(expected, "message_type", "full_outer").filter(
+        ~F.coalesce(F.col("n_messages") == F.col("_expected"), F.lit(False))).limit(1).count()
+    if mismatched:
+        raise RuntimeError("archive read back with a different number of records")
+    return counts
+
+
+def load_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV capture lines with Python-literal cells loaded back into typed messages."""
+    from shipwake.sources.archive import load_capture_lines
+
+    lines = T.read_table(spark, data_dir, T.ARCHIVE_LINES)
+    return load_capture_lines(lines).select(
+        "file_name", "line_no", "message_type", "user_id", "mmsi", "ship_name", "latitude", "longitude",
+        "time_utc", "body_name", "reject_reason")
