@@ -44,6 +44,28 @@ def _start(writer, checkpoint: str, trigger_seconds: float | None) -> StreamingQ
     return writer.start()
 
 
+# With several stateful operators allowed, Spark judges late input against the
+# watermark of the batch before last.  A window job has one stateful operator,
+# and turning that mode off makes a row late exactly when its window ended at
+# or before the watermark of the previous batch.  A query keeps the settings
+# it was started with, so the session's own value is restored right after.
+_LATE_BY_PREVIOUS_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def _start_windowed(writer, spark, checkpoint: str, trigger_seconds: float | None) -> StreamingQuery:
+    saved = {k: spark.conf.get(k, None) for k in _LATE_BY_PREVIOUS_WATERMARK}
+    for k, v in _LATE_BY_PREVIOUS_WATERMARK.items():
+        spark.conf.set(k, v)
+    try:
+        return _start(writer, checkpoint, trigger_seconds)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 # ------------------------------------------------------------------ fan-out
 
 class FanOutTables:
@@ -164,8 +186,8 @@ def density_windows(stream: DataFrame, out_path: str, checkpoint: str, window: s
            .groupBy(F.window("event_time", window), "cell_lat", "cell_lon")
            .agg(F.count(F.lit(1)).alias("n_fixes"), F.size(F.collect_set("ShipMMSI")).cast("bigint").alias("n_ships")))
     out = agg.select(F.col("window.start").alias("window_start"), "cell_lat", "cell_lon", "n_fixes", "n_ships")
-    return _start(out.writeStream.outputMode("append").format("parquet").option("path", out_path),
-                  checkpoint, trigger_seconds)
+    return _start_windowed(out.writeStream.outputMode("append").format("parquet").option("path", out_path),
+                           stream.sparkSession, checkpoint, trigger_seconds)
 
 
 def message_windows(stream: DataFrame, out_path: str, checkpoint: str, window: str = "1 minute",
@@ -179,8 +201,8 @@ def message_windows(stream: DataFrame, out_path: str, checkpoint: str, window: s
            .groupBy(F.window("event_time", window), "message_type")
            .agg(F.count(F.lit(1)).alias("n_messages")))
     out = agg.select(F.col("window.start").alias("window_start"), "message_type", "n_messages")
-    return _start(out.writeStream.outputMode("append").format("parquet").option("path", out_path),
-                  checkpoint, trigger_seconds)
+    return _start_windowed(out.writeStream.outputMode("append").format("parquet").option("path", out_path),
+                           stream.sparkSession, checkpoint, trigger_seconds)
 
 
 # ------------------------------------------------------------------ first sightings
