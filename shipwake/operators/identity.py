@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.text import normalize_destination
-from shipwake.session import checkpoint_dir
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from shipwake.session import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,13 +17,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     round is two aggregations and the lineage is cut every round.
     Returns (left, right, label) for every distinct edge.
     """
-    e = _checkpointed(edges.select(left, right).distinct())
+    e = materialize(edges.select(left, right).distinct())
     labels = e.select(left).distinct().withColumn("label", F.col(left))
-    labels = _checkpointed(labels)
+    labels = materialize(labels)
     while True:
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         new_labels = e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new_labels = _checkpointed(new_labels)
+        new_labels = materialize(new_labels)
         changed = (new_labels.alias("n").join(labels.alias("o"), left)
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels

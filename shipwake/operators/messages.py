@@ -24,9 +24,16 @@ _READABLE = "_readable"
 
 
 def decode(feed: DataFrame) -> DataFrame:
-    """Attach the parsed message (``_msg``) and its readability flag to every feed row."""
+    """Attach the parsed message (``_msg``) and its readability flag to every feed row.
+
+    The variant comes out of a one-element ``explode``.  Catalyst pushes
+    filters through projections by inlining them, which would re-parse the
+    JSON once per field a filter reads; it cannot push a filter on a
+    generator's output below the generator, so every message is parsed
+    exactly once and filters still run before any shuffle.
+    """
     return (feed
-            .withColumn(J.MSG, J.parse_message(F.col("msg_value")))
+            .withColumn(J.MSG, F.explode(F.array(J.parse_message(F.col("msg_value")))))
             .withColumn(_READABLE, J.readable(F.col("msg_value"), F.col(J.MSG))))
 
 
@@ -56,7 +63,7 @@ def readable_messages(feed: DataFrame, columns: Mapping[str, Column], keep: tupl
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """Feed records the bridge must skip, with the first failing check as ``reject_reason``."""
-    decoded = feed.select("seq", "msg_value").withColumn(J.MSG, J.parse_message(F.col("msg_value")))
+    decoded = decode(feed.select("seq", "msg_value"))
     reasons = decoded.select("seq", J.reject_reason(F.col("msg_value"), F.col(J.MSG)).alias("reject_reason"))
     return unique_records(reasons).filter(F.col("reject_reason").isNotNull())
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shipwake.functions.text import name_length
 from shipwake.operators.messages import static_reports
-from shipwake.session import checkpoint_dir
+from shipwake.session import materialize
 
 SIX = ["ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width"]
 MAX_NAME_LENGTH = 100
@@ -75,48 +75,46 @@ def ship_records(feed: DataFrame) -> DataFrame:
     return complete.withColumn("record_key", F.col("ShipName"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def first_wins(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Candidates (first_seq, ImoNumber, MMSI, ...) accepted by sequential two-key insertion.
 
     ``existing`` rows (ImoNumber, MMSI) hold their keys before any candidate.
-    Returns the accepted candidate rows with all their columns.
+    Returns the accepted candidate rows with all their columns.  Each round
+    materializes the remaining candidates once, flagged with whether they
+    win, so the loop's lineage never grows.
     """
     keys = candidates.select("first_seq", "ImoNumber", "MMSI")
     if existing is not None:
         keys = (keys.join(existing.select("ImoNumber").distinct(), "ImoNumber", "left_anti")
                 .join(existing.select("MMSI").distinct(), "MMSI", "left_anti"))
     # A later candidate with the same key pair can never win: keep the earliest per pair.
-    remaining = _checkpointed(keys.groupBy("ImoNumber", "MMSI").agg(F.min("first_seq").alias("first_seq")))
+    remaining = keys.groupBy("ImoNumber", "MMSI").agg(F.min("first_seq").alias("first_seq"))
     accepted_parts = []
-    while not remaining.isEmpty():
+    while True:
         by_imo = remaining.groupBy("ImoNumber").agg(F.min("first_seq").alias("_imo_first"))
         by_mmsi = remaining.groupBy("MMSI").agg(F.min("first_seq").alias("_mmsi_first"))
-        winners = _checkpointed(
+        flagged = materialize(
             remaining.join(by_imo, "ImoNumber").join(by_mmsi, "MMSI")
-            .filter((F.col("first_seq") == F.col("_imo_first")) & (F.col("first_seq") == F.col("_mmsi_first")))
-            .select("first_seq", "ImoNumber", "MMSI"))
+            .select("first_seq", "ImoNumber", "MMSI",
+                    ((F.col("first_seq") == F.col("_imo_first")) & (F.col("first_seq") == F.col("_mmsi_first")))
+                    .alias("_wins")))
+        if flagged.isEmpty():
+            break
+        winners = flagged.filter(F.col("_wins")).select("first_seq", "ImoNumber", "MMSI")
         accepted_parts.append(winners)
-        remaining = _checkpointed(
-            remaining.join(winners.select("ImoNumber"), "ImoNumber", "left_anti")
-            .join(winners.select("MMSI"), "MMSI", "left_anti"))
+        remaining = (flagged.filter(~F.col("_wins")).select("first_seq", "ImoNumber", "MMSI")
+                     .join(winners.select("ImoNumber"), "ImoNumber", "left_anti")
+                     .join(winners.select("MMSI"), "MMSI", "left_anti"))
     spark = candidates.sparkSession
-    if not accepted_parts:
-        accepted = spark.createDataFrame([], "first_seq long")
-    else:
-        accepted = accepted_parts[0].select("first_seq")
-        for part in accepted_parts[1:]:
-            accepted = accepted.unionByName(part.select("first_seq"))
+    accepted = spark.createDataFrame([], "first_seq long")
+    for part in accepted_parts:
+        accepted = accepted.unionByName(part.select("first_seq"))
     return candidates.join(accepted, "first_seq", "left_semi")
 
 
 def register_ships(records: DataFrame) -> DataFrame:
     """First-wins registration of ship records over the feed alone."""
-    accepted = first_wins(records)
+    accepted = first_wins(materialize(records))
     return accepted.select("first_seq", "ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width")
 
 
@@ -130,10 +128,10 @@ class ShipsLoad:
 
     def __init__(self, records: DataFrame, existing: DataFrame):
         too_long = name_length(F.col("ShipName")) > MAX_NAME_LENGTH
-        candidates = records.withColumn("_too_long", too_long)
+        candidates = materialize(records.withColumn("_too_long", too_long))
         eligible = candidates.filter(~F.col("_too_long")).drop("_too_long")
         self.existing = existing
-        self.accepted = _checkpointed(first_wins(eligible, existing))
+        self.accepted = materialize(first_wins(eligible, existing))
         feed_rows = self.accepted.select(
             "ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught",
             F.col("Length").cast("double").alias("Length"), F.col("Width").cast("double").alias("Width"),

@@ -59,3 +59,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     jvm_uuid = spark.sparkContext._jvm.java.util.UUID.randomUUID().toString()
     return f"{base}/{name}-{jvm_uuid}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it from there from now on.
+
+    Used where a job needs a result more than once (a count, then a rank),
+    so the feed is parsed once, and to cut the lineage of iterative jobs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
