@@ -275,3 +275,100 @@ def watermark_windows(items, window_s, delay_s, keyfn):
         max_seen = batch_max if max_seen is None else max(max_seen, batch_max)
         watermark = max_seen - delay_s
     return counts
+
+
+def registry_keys(rows, register):
+    accepted, _ = load_ships(rows, register)
+    since = {s["MMSI"]: None for s in register}
+    for a in accepted:
+        since.setdefault(a["MMSI"], a["first_seq"])
+    return since, accepted
+
+
+def position_records(rows):
+    return [(r, m, la, lo) for r, m, la, lo in positions(rows) if m is not None and la is not None and lo is not None]
+
+
+def registry_quarantine(rows, register):
+    out = set()
+    groups = {}
+    for r, m in readable(rows):
+        if m["MessageType"] != "ShipStaticData":
+            continue
+        imo = as_int(body(m, "ShipStaticData", "ImoNumber"))
+        if imo is None or imo <= 0:
+            out.add(("imo", r["seq"], "invalid_imo"))
+            continue
+        dims = [as_float(body(m, "ShipStaticData", "Dimension", k)) for k in "ABCD"]
+        length = None if dims[0] is None or dims[1] is None else dims[0] + dims[1]
+        width = None if dims[2] is None or dims[3] is None else dims[2] + dims[3]
+        key = (r["batch_id"], imo, as_int(meta(m, "MMSI")), trim_spaces(as_str(meta(m, "ShipName"))),
+               as_float(body(m, "ShipStaticData", "MaximumStaticDraught")), length, width)
+        if key in groups:
+            out.add(("batch_duplicate", r["seq"], "duplicate"))
+        else:
+            groups[key] = r["seq"]
+    for c in ship_candidates(rows):
+        if any(c[k] is None for k in ("ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width")):
+            out.add(("wire", c["first_seq"], "null_field"))
+    _, refused = load_ships(rows, register)
+    for c, reason, _ in refused:
+        out.add(("table", c["first_seq"], reason))
+    return out
+
+
+def identity_clusters(rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    links = []
+    for r, m in readable(rows):
+        if m["MessageType"] != "ShipStaticData":
+            continue
+        imo, mmsi = as_int(body(m, "ShipStaticData", "ImoNumber")), as_int(meta(m, "MMSI"))
+        if imo is None or imo <= 0 or mmsi is None:
+            continue
+        links.append((imo, mmsi))
+        a, b = find(("imo", imo)), find(("mmsi", mmsi))
+        if a != b:
+            parent[a] = b
+    clusters = defaultdict(lambda: [set(), set(), 0])
+    for imo, mmsi in links:
+        c = clusters[find(("imo", imo))]
+        c[0].add(imo)
+        c[1].add(mmsi)
+        c[2] += 1
+    return {min(i): (sorted(i), sorted(m), n) for i, m, n in clusters.values() if len(i) >= 2 or len(m) >= 2}
+
+
+def probe_details(rows, register, probes, radius=5):
+    """For each click, the live map as it stood then, the first-seen hit and its registry row as of then."""
+    plottable = [(r, m, la, lo) for r, m, la, lo in positions(rows)
+                 if m not in (None, 0) and la not in (None, 0) and lo not in (None, 0)]
+    accepted, _ = load_ships(rows, register)
+    ships = {s["MMSI"]: (s, None) for s in register}
+    for a in accepted:
+        ships[a["MMSI"]] = (a, a["broker_time"])
+    out = {}
+    for p in probes:
+        state = {}
+        for r, m, la, lo in plottable:
+            if r["broker_time"] <= p["clicked_at"]:
+                first = state[m][2] if m in state else r["seq"]
+                state[m] = (la, lo, first)
+        hits = [(first, m) for m, (la, lo, first) in state.items()
+                if abs(int((lo + 180) * (1280 / 360)) - p["x"]) <= radius
+                and abs(int((90 - la) * (720 / 180)) - p["y"]) <= radius]
+        if not hits:
+            continue
+        mmsi = min(hits)[1]
+        if mmsi in ships:
+            s, since = ships[mmsi]
+            if since is None or since <= p["clicked_at"]:
+                out[p["probe_id"]] = (mmsi, s["ImoNumber"], s["ShipName"])
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import defaultdict
 
 import pytest
 
@@ -95,3 +96,81 @@ def test_trajectories(spark, tables):
     d, feed, _, _ = tables
     check(B.trajectories(spark, d).collect(), M.legs(feed, True), ["ShipMMSI", "to_seq"],
           ["from_seq", "from_time", "to_time", "seconds", "distance_km"])
+
+
+def test_registry_quarantine(spark, tables):
+    d, feed, register, _ = tables
+    got = {(r.stage, r.seq, r.reason) for r in B.registry_quarantine(spark, d).collect()}
+    assert got == M.registry_quarantine(feed, register)
+
+
+def test_foreign_key_and_orphans(spark, tables):
+    d, feed, register, _ = tables
+    since, accepted = M.registry_keys(feed, register)
+    records = M.position_records(feed)
+    known = {r["seq"] for r, m, _, _ in records if m in since}
+    assert {r.seq for r in B.positions_of_known_ships(spark, d).collect()} == known
+    orphans = defaultdict(list)
+    for r, m, _, _ in records:
+        if not (m in since and (since[m] is None or since[m] <= r["seq"])):
+            orphans[m].append(r["seq"])
+    later = {a["MMSI"] for a in accepted}
+    want = {(m,): dict(n_orphans=len(s), first_seq=min(s), last_seq=max(s), registered_later=m in later)
+            for m, s in orphans.items()}
+    check(B.orphan_positions(spark, d).collect(), want, ["ShipMMSI"], ["n_orphans", "first_seq", "last_seq", "registered_later"])
+
+
+def test_live_map_joined_to_the_ships_table(spark, tables):
+    d, feed, register, _ = tables
+    live = M.live_map(feed)
+    accepted, _ = M.load_ships(feed, register)
+    ships = {s["MMSI"]: s for s in register} | {a["MMSI"]: a for a in accepted}
+    rows = {r.ShipMMSI: r for r in B.live_map_with_registry(spark, d).collect()}
+    assert set(rows) == set(live)
+    for mmsi, r in rows.items():
+        s = ships.get(mmsi)
+        assert r.ImoNumber == (s["ImoNumber"] if s else None)
+        assert r.ShipName == (s["ShipName"] if s else None)
+    assert {r.ShipMMSI for r in B.live_known_ships(spark, d).collect()} == {m for m in live if m in ships}
+
+
+def test_identity_clusters(spark, tables):
+    d, feed, _, _ = tables
+    got = {r.cluster_id: (list(r.imo_numbers), list(r.mmsis), r.n_messages) for r in B.identity_clusters(spark, d).collect()}
+    assert got == M.identity_clusters(feed)
+
+
+def test_probe_ship_details(spark, tables):
+    d, feed, register, _ = tables
+    probes = M.read_rows(f"{d}/map_probes.parquet")
+    got = {r.probe_id: (r.ShipMMSI, r.ImoNumber, r.ShipName) for r in B.probe_ship_details(spark, d).collect()}
+    assert got == M.probe_details(feed, register, probes)
+
+
+def test_approximate_jobs_stay_within_their_bounds(spark, tables):
+    d, feed, _, _ = tables
+    cells = defaultdict(set)
+    fixes_per_cell = defaultdict(int)
+    for r, m, la, lo in M.position_records(feed):
+        if -90 <= la <= 90 and -180 <= lo <= 180:
+            key = (math.floor(la), math.floor(lo))
+            cells[key].add(m)
+            fixes_per_cell[key] += 1
+    got = {(r.cell_lat, r.cell_lon): r for r in B.approx_distinct_ships_per_cell(spark, d).collect()}
+    assert set(got) == set(cells)
+    for key, ships in cells.items():
+        n = len(ships)
+        assert got[key].n_fixes == fixes_per_cell[key]
+        assert abs(got[key].n_ships_est - n) <= (1 if n <= 100 else 0.15 * n)
+    counts = defaultdict(int)
+    for r, m in M.readable(feed):
+        mmsi = M.as_int(M.meta(m, "MMSI"))
+        if mmsi is not None:
+            counts[mmsi] += 1
+    total = sum(counts.values())
+    ranked = sorted(counts.values(), reverse=True)
+    c20 = ranked[19] if len(ranked) >= 20 else 0
+    top = {r.MMSI: r.est_count for r in B.approx_top_transmitters(spark, d).collect()}
+    assert len(top) <= 20
+    assert all(m in top for m, c in counts.items() if c > total / 20)
+    assert all(counts[m] >= c20 - total / 1000 and abs(e - counts[m]) <= total / 1000 for m, e in top.items())
