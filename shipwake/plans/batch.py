@@ -479,3 +479,20 @@ def load_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_capture_lines(lines).select(
         "file_name", "line_no", "message_type", "user_id", "mmsi", "ship_name", "latitude", "longitude",
         "time_utc", "body_name", "reject_reason")
+
+
+# ---------------------------------------------------------------- voyages
+
+def ais_gaps(spark: SparkSession, data_dir: str, min_minutes: float = 30.0) -> DataFrame:
+    """Silences of more than ``min_minutes`` between consecutive fixes of a ship (transponder off or out of range)."""
+    from shipwake.operators.voyages import reporting_gaps
+
+    return reporting_gaps(trajectories(spark, data_dir), min_minutes)
+
+
+def port_calls(spark: SparkSession, data_dir: str, min_minutes: float = 30.0) -> DataFrame:
+    """Stays of each ship under 0.5 knots for at least ``min_minutes``, with arrival, departure and place."""
+    from shipwake.learning.features import movement_reports
+    from shipwake.operators.voyages import port_calls as stays
+
+    return stays(movement_reports(_feed(spark, data_dir)), min_minutes)

@@ -372,3 +372,36 @@ def probe_details(rows, register, probes, radius=5):
             if since is None or since <= p["clicked_at"]:
                 out[p["probe_id"]] = (mmsi, s["ImoNumber"], s["ShipName"])
     return out
+
+
+def port_calls(rows, min_minutes=30.0, still=0.5):
+    per = defaultdict(list)
+    for r, m in readable(rows):
+        if m["MessageType"] != "PositionReport":
+            continue
+        mmsi = as_int(meta(m, "MMSI"))
+        lat, lon = as_float(body(m, "PositionReport", "Latitude")), as_float(body(m, "PositionReport", "Longitude"))
+        sog, cog = as_float(body(m, "PositionReport", "Sog")), as_float(body(m, "PositionReport", "Cog"))
+        t = parse_time(meta(m, "time_utc"))
+        if None in (mmsi, lat, lon, sog, cog, t) or mmsi == 0:
+            continue
+        if not (-90 <= lat <= 90 and -180 <= lon <= 180 and 0 <= sog <= 102.2 and 0 <= cog < 360):
+            continue
+        per[mmsi].append((t, r["seq"], sog, lat, lon))
+    out = {}
+    for mmsi, reps in per.items():
+        reps.sort()
+        run = []
+        for rep in reps + [None]:
+            if rep is not None and rep[2] < still:
+                run.append(rep)
+                continue
+            if run:
+                minutes = (run[-1][0] - run[0][0]) / dt.timedelta(minutes=1)
+                if minutes >= min_minutes:
+                    out[(mmsi, min(x[1] for x in run))] = dict(
+                        last_seq=max(x[1] for x in run), arrival=run[0][0], departure=run[-1][0], stay_minutes=minutes,
+                        Latitude=sum(x[3] for x in run) / len(run), Longitude=sum(x[4] for x in run) / len(run),
+                        n_reports=len(run))
+            run = []
+    return out

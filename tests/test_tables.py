@@ -174,3 +174,15 @@ def test_approximate_jobs_stay_within_their_bounds(spark, tables):
     assert len(top) <= 20
     assert all(m in top for m, c in counts.items() if c > total / 20)
     assert all(counts[m] >= c20 - total / 1000 and abs(e - counts[m]) <= total / 1000 for m, e in top.items())
+
+
+def test_port_calls(spark, tables):
+    d, feed, _, _ = tables
+    check(B.port_calls(spark, d).collect(), M.port_calls(feed), ["MMSI", "first_seq"],
+          ["last_seq", "arrival", "departure", "stay_minutes", "Latitude", "Longitude", "n_reports"])
+
+
+def test_ais_gaps(spark, tables):
+    d, feed, _, _ = tables
+    want = {k: dict(v, gap_minutes=v["seconds"] / 60) for k, v in M.legs(feed, True).items() if v["seconds"] > 1800}
+    check(B.ais_gaps(spark, d).collect(), want, ["ShipMMSI", "to_seq"], ["from_seq", "gap_minutes", "distance_km"])

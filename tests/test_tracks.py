@@ -38,3 +38,15 @@ def test_dead_reckoning_moves_along_the_course(spark):
     assert abs(got[0][0]) < 1e-9 and -180 <= got[0][1] < 180 and got[0][1] < 0
     assert math.isclose(got[1][0], 10.0, abs_tol=1e-12) and math.isclose(got[1][1], 10.0, abs_tol=1e-12)
     assert math.isclose(got[2][0], 60 * 1.852 / one_degree_of_arc_km, rel_tol=1e-9)
+
+
+def test_running_count_equals_a_window_sum(spark):
+    from shipwake.operators.voyages import running_count
+
+    rng = random.Random(8)
+    rows = [(rng.choice([1, 2, 2, 2]), rng.randint(0, 300), i, rng.choice([0, 1])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, seq bigint, f int")
+    got = {r.seq: r.c for r in running_count(df, "k", ["t", "seq"], F.floor(F.col("t") / 29), "f", "c").collect()}
+    w = Window.partitionBy("k").orderBy("t", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = {r.seq: r.c for r in df.select("seq", F.sum("f").over(w).alias("c")).collect()}
+    assert got == want
