@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,4 +71,4 @@ def destination_point(lat: Column, lon: Column, speed_knots: Column, course_deg:
     return F.degrees(phi2), lon2
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name != "math"]
+__all__ = [name for name in dir() if not name.startswith("_")]

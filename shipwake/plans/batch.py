@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.functions import json as J
-from shipwake.functions.category import ship_category
-from shipwake.functions.timeparse import parse_event_time
 from shipwake.operators import audit, density, history, identity, live, messages, registry, tracks
 from shipwake.sources import tables as T
 
