@@ -186,3 +186,52 @@ def test_ais_gaps(spark, tables):
     d, feed, _, _ = tables
     want = {k: dict(v, gap_minutes=v["seconds"] / 60) for k, v in M.legs(feed, True).items() if v["seconds"] > 1800}
     check(B.ais_gaps(spark, d).collect(), want, ["ShipMMSI", "to_seq"], ["from_seq", "gap_minutes", "distance_km"])
+
+
+def test_speed_quantiles_and_hourly_estimates_within_bounds(spark, tables):
+    d, feed, _, _ = tables
+    types = {}
+    for r, m in M.readable(feed):
+        if m["MessageType"] in ("ShipStaticData", "ExtendedClassBPositionReport"):
+            code = M.as_int(M.body(m, m["MessageType"], "Type"))
+            mmsi = M.as_int(M.meta(m, "MMSI"))
+            if code is not None and mmsi is not None:
+                types[mmsi] = code
+    def category(code):
+        if code is None:
+            return "unknown"
+        for cat, codes in (("fishing", {30}), ("tug", {31, 32, 52}), ("yacht", {36, 37}),
+                           ("passenger", set(range(60, 70))), ("cargo", set(range(70, 80))), ("tanker", set(range(80, 90)))):
+            if code in codes:
+                return cat
+        return "other"
+    speeds = defaultdict(list)
+    for r, m in M.readable(feed):
+        if m["MessageType"] != "PositionReport":
+            continue
+        mmsi, sog = M.as_int(M.meta(m, "MMSI")), M.as_float(M.body(m, "PositionReport", "Sog"))
+        if mmsi is not None and sog is not None and 0 <= sog <= 102.2:
+            speeds[category(types.get(mmsi))].append(sog)
+    got = {r.category: r for r in B.approx_speed_quantiles(spark, d).collect()}
+    assert set(got) == set(speeds)
+    for cat, values in speeds.items():
+        values.sort()
+        n = len(values)
+        assert got[cat].n == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[cat][col]]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+    hours = defaultdict(set)
+    msgs = defaultdict(int)
+    for r, m in M.readable(feed):
+        mmsi = M.as_int(M.meta(m, "MMSI"))
+        if mmsi is not None:
+            h = r["broker_time"].replace(minute=0, second=0, microsecond=0)
+            hours[h].add(mmsi)
+            msgs[h] += 1
+    est = {_norm(r.hour): r for r in B.approx_hourly_active_ships(spark, d).collect()}
+    assert set(est) == {_norm(h) for h in hours}
+    for h, ships in hours.items():
+        row = est[_norm(h)]
+        assert row.n_messages == msgs[h] and abs(row.n_ships_est - len(ships)) <= 0.05 * len(ships)
