@@ -32,6 +32,11 @@ def decode(feed: DataFrame) -> DataFrame:
     generator's output below the generator, so every message is parsed
     exactly once and filters still run before any shuffle.
     """
+    if J.MSG in feed.columns:
+        # A feed stored already decoded (see shipwake.sources.decoded): no parse.
+        if _READABLE in feed.columns:
+            return feed
+        return feed.withColumn(_READABLE, J.readable(F.col("msg_value"), F.col(J.MSG)))
     return (feed
             .withColumn(J.MSG, F.explode(F.array(J.parse_message(F.col("msg_value")))))
             .withColumn(_READABLE, J.readable(F.col("msg_value"), F.col(J.MSG))))
@@ -63,7 +68,7 @@ def readable_messages(feed: DataFrame, columns: Mapping[str, Column], keep: tupl
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """Feed records the bridge must skip, with the first failing check as ``reject_reason``."""
-    decoded = decode(feed.select("seq", "msg_value"))
+    decoded = decode(feed.select("seq", "msg_value", *[c for c in feed.columns if c in (J.MSG, _READABLE)]))
     reasons = decoded.select("seq", J.reject_reason(F.col("msg_value"), F.col(J.MSG)).alias("reject_reason"))
     return unique_records(reasons).filter(F.col("reject_reason").isNotNull())
 

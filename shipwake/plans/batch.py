@@ -21,7 +21,8 @@ CHOSEN_CATEGORIES = ["cargo", "tanker"]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.read_feed(spark, data_dir)
+    """The feed, parsed once per session and shared by every job that reads it."""
+    return T.read_decoded_feed(spark, data_dir)
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:

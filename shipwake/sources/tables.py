@@ -61,3 +61,10 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message topic as a batch table (seq, batch_id, broker_time, msg_key, msg_value, ...)."""
     return spread_small_input(spark, read_table(spark, data_dir, FEED))
+
+
+def read_decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with each message parsed, decoded once per session (see :mod:`shipwake.sources.decoded`)."""
+    from shipwake.sources.decoded import decoded_once
+
+    return decoded_once(spark, read_feed(spark, data_dir))
