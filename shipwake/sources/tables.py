@@ -65,6 +65,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with each message parsed, decoded once per session (see :mod:`shipwake.sources.decoded`)."""
+    from shipwake.session import checkpoint_dir
     from shipwake.sources.decoded import decoded_once
 
-    return decoded_once(spark, read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    try:
+        checkpoint_dir(spark)
+    except RuntimeError:
+        # No shared folder to keep the decoded copy in: parse within each job.
+        return feed
+    return decoded_once(spark, feed)
