@@ -48,3 +48,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
 def select_sink_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keep only the columns a sink accepts, in its order."""
     return df.select(*columns)
+
+
+def write_tiled_positions(positions: DataFrame, path: str, n_tiles: int) -> None:
+    """Write positions (with their ``tile<n>`` column) in one folder per tile, so each map part is served alone."""
+    column = f"tile{n_tiles}"
+    write_records(positions.repartition(column), path, partition_by=[column])

@@ -10,6 +10,8 @@ overwrite the folder of their epoch, so a re-run epoch never writes twice.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -318,3 +320,55 @@ def trajectory_legs(stream: DataFrame, out_path: str, checkpoint: str,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     return _start(legs.writeStream.outputMode("append").format("parquet").option("path", out_path),
                   checkpoint, trigger_seconds)
+
+
+# ------------------------------------------------------------------ feed bridge
+
+PUBLISHED_SCHEMA = "seq bigint, key binary, value binary"
+_LOG = logging.getLogger("shipwake.bridge")
+
+
+def bridge_batch(batch: DataFrame, boxes: DataFrame, types: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(published, rejected) for one batch of raw records.
+
+    Published: well-formed messages of ``types`` whose MetaData position lies
+    in at least one box, keyed by their type tag.  Rejected: every record
+    that is not well-formed, with the first failing check.
+    """
+    msgs = messages.readable_messages(batch, {
+        "message_type": J.message_type(),
+        "latitude": J.meta("latitude", "double"),
+        "longitude": J.meta("longitude", "double")}, keep=("seq", "msg_value"))
+    chosen = messages.filter_message_types(msgs, types)
+    inside = live.match_boxes(chosen.select("seq", "latitude", "longitude"), boxes,
+                              lat="latitude", lon="longitude").select("seq").distinct()
+    published = chosen.join(inside, "seq", "left_semi").select(
+        "seq", F.col("message_type").cast("binary").alias("key"), F.col("msg_value").alias("value"))
+    rejected = messages.rejected_records(batch).select(
+        F.lit("bridge").alias("stage"), "seq", F.col("reject_reason").alias("reason"))
+    return published, rejected
+
+
+def feed_bridge(stream: DataFrame, boxes: DataFrame, root: str, checkpoint: str,
+                types: list[str] | None = None, trigger_seconds: float | None = None) -> StreamingQuery:
+    """Keep subscribed, well-formed messages inside the watch boxes and publish them keyed by type.
+
+    Malformed records never stop the job: each goes to the quarantine table
+    with its reason, and every batch logs how many were skipped per reason.
+    Offline the topic is an epoch table; with Kafka at hand, point
+    :func:`shipwake.sources.kafka.write_topic` at the published records.
+    """
+    spark = stream.sparkSession
+    chosen = types or ["PositionReport", "ShipStaticData"]
+    topic = EpochTable(spark, f"{root}/topic", PUBLISHED_SCHEMA)
+    rejects = EpochTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+
+    def process(batch_df: DataFrame, epoch: int) -> None:
+        published, rejected = bridge_batch(batch_df, boxes, chosen)
+        topic.write(published, epoch)
+        rejects.write(rejected, epoch)
+        summary = rejected.groupBy("reason").count().collect()
+        for row in summary:
+            _LOG.warning("epoch %s: skipped %d malformed records (%s)", epoch, row["count"], row["reason"])
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, trigger_seconds)
