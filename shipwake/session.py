@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -68,4 +69,10 @@ def materialize(df):
     so the feed is parsed once, and to cut the lineage of iterative jobs.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint computes its input once to count it and again to
+    # write the files; holding it in storage meanwhile computes it once.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -34,7 +34,7 @@ def read_decoded_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-_DECODED: dict[tuple, str] = {}
+_DECODED: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def _signature(spark: SparkSession, df: DataFrame) -> tuple:
@@ -64,9 +64,11 @@ def decoded_once(spark: SparkSession, feed: DataFrame) -> DataFrame:
     from shipwake.session import scratch_dir
 
     key = (spark.sparkContext.applicationId, _signature(spark, feed))
-    path = _DECODED.get(key)
-    if path is None or not _complete(spark, path):
-        path = scratch_dir(spark, "decoded-feed")
-        write_decoded_feed(feed, path)
-        _DECODED[key] = path
-    return read_decoded_feed(spark, path)
+    known = _DECODED.get(key)
+    if known is not None and _complete(spark, known[0]):
+        return known[1]
+    path = scratch_dir(spark, "decoded-feed")
+    write_decoded_feed(feed, path)
+    decoded = read_decoded_feed(spark, path)
+    _DECODED[key] = (path, decoded)
+    return decoded
