@@ -495,3 +495,166 @@ def port_calls(spark: SparkSession, data_dir: str, min_minutes: float = 30.0) ->
     from shipwake.operators.voyages import port_calls as stays
 
     return stays(movement_reports(_feed(spark, data_dir)), min_minutes)
+
+
+# ---------------------------------------------------------------- single operators over the feed
+#
+# Each of these runs one operator of the pipeline on its own over the whole
+# feed, so it can be inspected and timed apart from the jobs that chain it.
+
+def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its value as text (no validation) next to its seq."""
+    return T.read_feed(spark, data_dir).select("seq", "batch_id", J.message_text(F.col("msg_value")).alias("message")) \
+        .distinct()
+
+
+def parse_ship_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ShipStaticData envelopes: the tag, the static body and the metadata block, still nested."""
+    msgs = messages.readable_messages(_feed(spark, data_dir), {
+        "MessageType": J.message_type(),
+        "ShipStaticData": F.struct(
+            J.body(messages.SHIP_STATIC, "ImoNumber", "bigint").alias("ImoNumber"),
+            J.body(messages.SHIP_STATIC, "MaximumStaticDraught", "double").alias("MaximumStaticDraught"),
+            F.struct(*[J.body(messages.SHIP_STATIC, f"Dimension.{k}", "double").alias(k) for k in "ABCD"])
+            .alias("Dimension")),
+        "MetaData": F.struct(J.meta("MMSI", "bigint").alias("MMSI"), J.meta("ShipName", "string").alias("ShipName"),
+                             J.meta("latitude", "double").alias("latitude"),
+                             J.meta("longitude", "double").alias("longitude"))})
+    return messages.route_message_type(msgs, messages.SHIP_STATIC, column="MessageType")
+
+
+def extract_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One position per readable message of any type, from its metadata, nulls kept."""
+    return messages.raw_positions(_feed(spark, data_dir)).select("seq", "ShipMMSI", "Latitude", "Longitude")
+
+
+def route_message_type(spark: SparkSession, data_dir: str, type_name: str = "ShipStaticData") -> DataFrame:
+    """Readable messages of exactly one type tag."""
+    msgs = messages.readable_messages(_feed(spark, data_dir), {"message_type": J.message_type()}, keep=("seq", "batch_id"))
+    return messages.route_message_type(msgs, type_name)
+
+
+def filter_bounding_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position records inside at least one watch box, each once."""
+    records = messages.position_records(_feed(spark, data_dir), keep=("seq",))
+    inside = live.match_boxes(records, _boxes(spark, data_dir)).select("seq").distinct()
+    return records.join(inside, "seq", "left_semi").select("seq", "ShipMMSI", "Latitude", "Longitude")
+
+
+def filter_valid_imo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Static messages with an IMO number above zero."""
+    return registry.valid_imo(registry.static_messages(_feed(spark, data_dir)))
+
+
+def filter_plottable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose MMSI, latitude and longitude are all non-null and non-zero."""
+    return live.plottable(messages.raw_positions(_feed(spark, data_dir))).select("seq", "ShipMMSI", "Latitude",
+                                                                               "Longitude")
+
+
+def enforce_record_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship rows with the null fields that keep them off the wire (null when none)."""
+    rows = registry.ship_rows(_feed(spark, data_dir))
+    return rows.withColumn("reject_reason", registry.null_fields(registry.SIX))
+
+
+def enforce_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship records checked against the ships table's column rules (name length)."""
+    records = registry.ship_records(_feed(spark, data_dir))
+    too_long = F.length("ShipName") > registry.MAX_NAME_LENGTH
+    return records.withColumn("reject_reason", F.when(too_long, F.lit("name_too_long")))
+
+
+def lookup_ship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships table rows for every MMSI on the live map."""
+    ships = _ships_load(spark, data_dir).table
+    keys = live_ship_map(spark, data_dir).select(F.col("ShipMMSI").alias("MMSI"))
+    return registry.lookup_ships(ships, keys)
+
+
+def distinct_ships_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Static messages with a valid IMO collapsed per batch on the six ship values."""
+    msgs = registry.valid_imo(registry.static_messages(_feed(spark, data_dir)))
+    return registry.distinct_ships_per_batch(msgs)
+
+
+def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last plottable position and first seq per ship (the live map before projection)."""
+    return live.latest_positions(messages.raw_positions(_feed(spark, data_dir), dedupe=False))
+
+
+def assign_position_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position records of registered ships numbered after the history's largest id."""
+    feed = _feed(spark, data_dir)
+    load = registry.load_ships(feed, _register(spark, data_dir))
+    kept = history.positions_of_known_ships(_position_records_with_time(feed), load.registry_keys())
+    base = _stored(spark, data_dir).agg(F.max("id")).first()[0] or 0
+    return history.assign_ids(kept.select("seq", "ShipMMSI", "Latitude", "Longitude", "broker_time"), base)
+
+
+def first_n_reports(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` PositionReports by arrival (a top-n by design)."""
+    return messages.first_n_reports(messages.position_reports(_feed(spark, data_dir)), n)
+
+
+def trim_ship_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata ship names with leading and trailing spaces stripped (tabs stay)."""
+    from shipwake.functions.text import trim_spaces
+
+    meta = messages.metadata(_feed(spark, data_dir))
+    return meta.select("seq", "ShipName", trim_spaces(F.col("ShipName")).alias("trimmed"))
+
+
+def hull_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and width of every static report from its four dimension parts."""
+    return registry.hull_dimensions(messages.static_reports(_feed(spark, data_dir))).select(
+        "seq", "MMSI", "A", "B", "C", "D", "Length", "Width")
+
+
+def coerce_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship rows with the wire's long Length and Width next to the doubles they come from."""
+    rows = registry.distinct_ships_per_batch(registry.valid_imo(registry.static_messages(_feed(spark, data_dir))))
+    return rows.select("first_seq", F.col("Length").alias("length_double"), F.col("Width").alias("width_double"),
+                       F.col("Length").cast("bigint").alias("Length"), F.col("Width").cast("bigint").alias("Width"))
+
+
+def project_to_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plottable position with its pixel on the 1280 by 720 map."""
+    return live.project_to_pixels(filter_plottable(spark, data_dir))
+
+
+def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position records stamped with their arrival time as the insert time."""
+    records = messages.position_records(_feed(spark, data_dir), keep=("seq", "broker_time"))
+    return records.withColumnRenamed("broker_time", "timestamp")
+
+
+def record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys: MMSI text for positions, ship name for ship records."""
+    feed = _feed(spark, data_dir)
+    positions = messages.with_record_key(messages.position_records(feed, keep=("seq",))).select(
+        F.lit("position").alias("kind"), "seq", "record_key")
+    ships = registry.ship_records(feed).select(F.lit("ship").alias("kind"), F.col("first_seq").alias("seq"),
+                                               "record_key")
+    return positions.unionByName(ships)
+
+
+def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position records of the last 60 seconds of the feed."""
+    return replay_recent_positions(spark, data_dir)
+
+
+def extract_message_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A message type turned into a table by its registered handler (ExtendedClassBPositionReport)."""
+    return extract_class_b_reports(spark, data_dir)
+
+
+def record_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position records published as Avro files, keyed by MMSI text, and read back."""
+    from shipwake.session import scratch_dir
+    from shipwake.sources.sinks import read_records, write_records
+
+    records = messages.with_record_key(messages.position_records(_feed(spark, data_dir), keep=("seq", "batch_id")))
+    path = scratch_dir(spark, "position-records-avro")
+    write_records(records.select("seq", "batch_id", "ShipMMSI", "Latitude", "Longitude", "record_key"), path, fmt="avro")
+    return read_records(spark, path, fmt="avro")
