@@ -177,33 +177,33 @@ def position_intervals(positions: DataFrame, width: int = 1280, height: int = 72
 def hit_test_as_of(probes: DataFrame, positions: DataFrame, radius: int = 5, bucket_seconds: int = 3600) -> DataFrame:
     """Hit test against the live map as it stood at each click's time.
 
-    Fix intervals and clicks meet on (pixel cell, time bucket): an interval is
-    exploded into the time buckets it spans (open intervals up to the last
-    click), a click into the up to four cells its square touches.  The exact
-    pixel and time tests follow the equi-join; the hit is the candidate ship
-    seen first.
+    A fix holds from its arrival until its ship's next fix arrives.  Closed
+    holds meet clicks on (pixel cell, time bucket): a hold is exploded into
+    the time buckets it spans, a click into the up to four cells its square
+    touches.  Each ship's last hold never closes; there is one per ship, so
+    those meet clicks on the pixel cell alone.  The exact pixel and time tests
+    follow the equi-joins; the hit is the candidate ship seen first.
     """
     cell = 2 * radius + 1
     bucket_us = bucket_seconds * 1_000_000
-    last_click = probes.agg(F.max("clicked_at")).first()[0]
-    if last_click is None:
-        return probes.select("probe_id", F.lit(None).cast("long").alias("ShipMMSI"), "clicked_at").limit(0)
-    horizon = F.unix_micros(F.lit(last_click).cast("timestamp"))
-    iv = position_intervals(positions)
-    start_b = F.floor(F.unix_micros("valid_from") / bucket_us)
-    end_b = F.floor(F.coalesce(F.unix_micros("valid_to"), horizon) / bucket_us)
-    iv = (iv.filter(F.col("valid_from") <= F.lit(last_click).cast("timestamp"))
-          .withColumn("_tb", F.explode(F.sequence(start_b, F.greatest(start_b, end_b))))
+    iv = (position_intervals(positions)
           .withColumn("_cx", F.floor(F.col("x") / cell)).withColumn("_cy", F.floor(F.col("y") / cell))
           .select("ShipMMSI", "first_seq", F.col("x").alias("sx"), F.col("y").alias("sy"), "valid_from",
-                  "valid_to", "_tb", "_cx", "_cy"))
+                  "valid_to", "_cx", "_cy"))
     pr = (probes.select("probe_id", "clicked_at", "x", "y")
-          .withColumn("_tb", F.floor(F.unix_micros("clicked_at") / bucket_us))
           .withColumn("_cx", F.explode(cells_touched(F.col("x"), radius, cell)))
           .withColumn("_cy", F.explode(cells_touched(F.col("y"), radius, cell))))
-    pairs = pr.join(iv, ["_tb", "_cx", "_cy"]).filter(
-        (F.abs(F.col("sx") - F.col("x")) <= radius) & (F.abs(F.col("sy") - F.col("y")) <= radius)
+    near = (F.abs(F.col("sx") - F.col("x")) <= radius) & (F.abs(F.col("sy") - F.col("y")) <= radius) \
         & (F.col("valid_from") <= F.col("clicked_at"))
-        & (F.col("valid_to").isNull() | (F.col("clicked_at") < F.col("valid_to"))))
+    start_b = F.floor(F.unix_micros("valid_from") / bucket_us)
+    end_b = F.floor(F.unix_micros("valid_to") / bucket_us)
+    closed = (iv.filter(F.col("valid_to").isNotNull())
+              .withColumn("_tb", F.explode(F.sequence(start_b, F.greatest(start_b, end_b)))))
+    closed_pairs = (pr.withColumn("_tb", F.floor(F.unix_micros("clicked_at") / bucket_us))
+                    .join(closed, ["_tb", "_cx", "_cy"])
+                    .filter(near & (F.col("clicked_at") < F.col("valid_to"))))
+    open_pairs = pr.join(iv.filter(F.col("valid_to").isNull()), ["_cx", "_cy"]).filter(near)
+    cols = ["probe_id", "clicked_at", "ShipMMSI", "first_seq"]
+    pairs = closed_pairs.select(*cols).unionByName(open_pairs.select(*cols))
     return pairs.groupBy("probe_id").agg(F.min_by("ShipMMSI", "first_seq").alias("ShipMMSI"),
                                          F.first("clicked_at").alias("clicked_at"))
