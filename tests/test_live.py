@@ -81,3 +81,24 @@ def test_every_tile_is_listed(spark):
     live_rows = spark.createDataFrame([(1, 10.0, 10.0), (2, -10.0, -170.0)], "ShipMMSI bigint, Latitude double, Longitude double")
     got = {(r.n_tiles, r.tile): r.n_ships for r in live.ships_per_tile(live_rows).collect()}
     assert len(got) == 18 and sum(got.values()) == 6 and got[(4, 3)] == 1 and got[(4, 0)] == 1
+
+
+def test_hit_test_as_of_uses_the_map_at_click_time(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0)
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    positions = spark.createDataFrame([
+        (1, 7, 1.0, 1.0, at(0)),      # ship 7 near the click spot
+        (2, 7, 40.0, 40.0, at(30)),   # ship 7 moves away before the second click
+        (3, 8, 1.0, 1.1, at(10)),     # ship 8 arrives near the spot
+        (4, 9, 1.0, 1.0, at(50)),     # ship 9 appears only after both clicks
+        (5, 8, 1.0, 1.1, at(10)),     # ship 8 again at the same arrival time
+    ], "seq bigint, ShipMMSI bigint, Latitude double, Longitude double, broker_time timestamp")
+    x, y = int((1.0 + 180) * (1280 / 360)), int((90 - 1.0) * (720 / 180))
+    probes = spark.createDataFrame([(1, 1, at(20), x, y), (2, 1, at(40), x, y), (3, 1, at(5), x, y)],
+                                   "probe_id bigint, viewer_id bigint, clicked_at timestamp, x int, y int")
+    got = dict(live.hit_test_as_of(probes, positions).select("probe_id", "ShipMMSI").collect())
+    assert got == {1: 7, 2: 8, 3: 7}
