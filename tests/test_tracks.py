@@ -50,3 +50,24 @@ def test_running_count_equals_a_window_sum(spark):
     w = Window.partitionBy("k").orderBy("t", "seq").rowsBetween(Window.unboundedPreceding, 0)
     want = {r.seq: r.c for r in df.select("seq", F.sum("f").over(w).alias("c")).collect()}
     assert got == want
+
+
+def test_port_calls_split_on_movement_and_need_thirty_minutes(spark):
+    import datetime as dt
+
+    from shipwake.operators.voyages import port_calls
+
+    t0 = dt.datetime(2026, 3, 2, 10, 0)
+    rows = [
+        (1, 5, t0, 0.1, 10.0, 20.0), (2, 5, t0 + dt.timedelta(minutes=20), 0.2, 10.0, 20.2),
+        (3, 5, t0 + dt.timedelta(minutes=40), 0.0, 10.0, 20.1),          # first stay: 40 minutes
+        (4, 5, t0 + dt.timedelta(minutes=50), 12.0, 10.5, 20.5),         # moving again
+        (5, 5, t0 + dt.timedelta(minutes=60), 0.3, 11.0, 21.0),
+        (6, 5, t0 + dt.timedelta(minutes=80), 0.3, 11.0, 21.0),          # second stay: 20 minutes, too short
+        (7, 6, t0 + dt.timedelta(hours=3), 0.0, 1.0, 1.0),
+        (8, 6, t0, 0.0, 1.0, 1.0),                                       # late report, earlier event time
+    ]
+    reports = spark.createDataFrame(rows, "seq bigint, MMSI bigint, event_time timestamp, Sog double, "
+                                          "Latitude double, Longitude double")
+    got = sorted((r.MMSI, r.first_seq, r.last_seq, r.n_reports, round(r.stay_minutes, 6)) for r in port_calls(reports).collect())
+    assert got == [(5, 1, 3, 3, 40.0), (6, 7, 8, 2, 180.0)]
