@@ -106,3 +106,16 @@ def test_class_b_handler_reads_body_fields(spark):
     feed = feed_df(spark, [message("ExtendedClassBPositionReport", 9, body=body), message("extendedclassbpositionreport", 9, body=body)])
     rows = messages.extract_message_type(feed, messages.CLASS_B_EXTENDED).collect()
     assert len(rows) == 1 and rows[0].Name == "PAD   " and rows[0].A == 1 and rows[0].Type == 37
+
+
+def test_retries_are_byte_identical_values_under_a_later_seq(spark):
+    from shipwake.operators import audit
+
+    one = message("PositionReport", 5, 1.0, 2.0)
+    spaced = one.replace(b'"MetaData": {', b'"MetaData":  {')
+    feed = feed_df(spark, [one, spaced, one, None, one], batch_size=2, replay_batches=(0,))
+    got = sorted((r.seq, r.first_seq, r.gap) for r in audit.duplicate_messages(feed).collect())
+    assert got == [(3, 1, 2), (5, 1, 4)]
+    replays = {r.batch_id: (r.n_rows, r.n_records, r.n_replayed_records, r.max_reads)
+               for r in audit.replayed_batches(feed).collect()}
+    assert replays == {0: (4, 2, 2, 2)}
