@@ -119,3 +119,17 @@ def test_retries_are_byte_identical_values_under_a_later_seq(spark):
     replays = {r.batch_id: (r.n_rows, r.n_records, r.n_replayed_records, r.max_reads)
                for r in audit.replayed_batches(feed).collect()}
     assert replays == {0: (4, 2, 2, 2)}
+
+
+def test_feed_quality_counts_per_batch(spark):
+    from shipwake.operators import audit
+
+    values = [message("PositionReport", 1, 1.0, 1.0, time_utc="2026-03-02 00:00:00 +0000 UTC"),
+              message("PositionReport", 2, 1.0, 1.0, time_utc="garbage-time"),
+              b"{bad",
+              message("PositionReport", 3, 1.0, 1.0, time_utc="2026-03-01 23:00:00.5 +0000 UTC")]
+    # Broker times run 0, 10, 20, 30 seconds after 2026-03-02 00:00: the last message is an hour late.
+    feed = feed_df(spark, values, batch_size=2, replay_batches=(1,))
+    got = {r.batch_id: (r.n_rows, r.n_records, r.n_replayed, r.n_malformed, r.n_readable, r.n_bad_time, r.n_late)
+           for r in audit.feed_quality_by_batch(feed).collect()}
+    assert got == {0: (2, 2, 0, 0, 2, 1, 0), 1: (4, 2, 2, 1, 1, 0, 1)}
