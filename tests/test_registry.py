@@ -83,3 +83,12 @@ def test_name_of_exactly_100_characters_is_kept(spark):
                                                       "MaximumStaticDraught double, Length double, Width double, timestamp timestamp")
     load = registry.ShipsLoad(cands, existing)
     assert [r.first_seq for r in load.accepted.collect()] == [1]
+
+
+def test_identity_chains_join_one_cluster(spark):
+    from shipwake.operators.identity import identity_clusters
+
+    # Made-up links: IMO 1-MMSI 10-IMO 2-MMSI 20-IMO 3 is one chain; IMO 9-MMSI 90 stands alone.
+    links = spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 20), (3, 20), (9, 90)], "ImoNumber bigint, MMSI bigint")
+    got = [(r.cluster_id, list(r.imo_numbers), list(r.mmsis), r.n_messages) for r in identity_clusters(links).collect()]
+    assert got == [(1, [1, 2, 3], [10, 20], 5)]
