@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -71,3 +72,21 @@ def test_port_calls_split_on_movement_and_need_thirty_minutes(spark):
                                           "Latitude double, Longitude double")
     got = sorted((r.MMSI, r.first_seq, r.last_seq, r.n_reports, round(r.stay_minutes, 6)) for r in port_calls(reports).collect())
     assert got == [(5, 1, 3, 3, 40.0), (6, 7, 8, 2, 180.0)]
+
+
+def test_forecast_uses_the_latest_usable_report(spark):
+    from feedgen import feed_df, message
+    from shipwake.operators.tracks import forecast_positions, usable_position_reports
+
+    def report(mmsi, lat, lon, sog, cog, time_utc="2026-03-02 10:00:00 +0000 UTC"):
+        body = {"Latitude": lat, "Longitude": lon, "Sog": sog, "Cog": cog}
+        return message("PositionReport", mmsi, lat, lon, body=body, time_utc=time_utc)
+
+    values = [report(5, 10.0, 20.0, 0.0, 90.0),
+              report(5, 11.0, 21.0, 102.3, 90.0),    # speed not available
+              report(5, 12.0, 22.0, 10.0, 360.0),    # course not available
+              report(6, 0.0, 179.99, 60.0, 90.0, time_utc="junk")]
+    rows = {r.MMSI: r for r in forecast_positions(usable_position_reports(feed_df(spark, values))).collect()}
+    assert rows[5].from_seq == 1 and rows[5].Latitude == 10.0 and rows[5].Longitude == 20.0
+    assert rows[5].forecast_time == dt.datetime(2026, 3, 2, 11, 0)
+    assert rows[6].Longitude < 0 and rows[6].forecast_time is None
