@@ -29,14 +29,13 @@ def partitions_of(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal_by_order(docs: DataFrame, id_column: str = "doc_id", per_partition: int = 2) -> DataFrame:
+def deal_by_order(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Add ``_order`` (the id; null counts as last) and ``_block``, whose numbers rise with the id.
 
-    Equal ids share a block.  There are ``per_partition`` blocks for each
-    shuffle partition, so the shuffle setting that fits the corpus also bounds
-    the size of a block.
+    Equal ids share a block.  There are as many blocks as shuffle partitions, so
+    the shuffle setting that fits the corpus also bounds the size of a block.
     """
-    blocks = per_partition * partitions_of(docs)
+    blocks = partitions_of(docs)
     known = docs.filter(F.col(id_column).isNotNull())
     steps = [i / blocks for i in range(1, blocks)]
     bounds = np.unique(np.array(known.approxQuantile(id_column, steps, 0.25 / blocks) or [], np.float64))
