@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,13 @@ POOL = 1024
 PIECES = ("doc_tokens long, start long, length long, sequence_id long, offset long, ids binary")
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(vocabulary: str) -> ChunkEncoder:
+    """The encoder of this worker process, which remembers words from one task to the next."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+
+
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many items of each length to take for the largest sum within ``capacity``.
 
@@ -110,8 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 2, capac
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        known = ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+        known = _worker_encoder(vocabulary.value)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
             for pool in (batch.slice(i, POOL) for i in range(0, batch.num_rows, POOL)):
