@@ -25,6 +25,7 @@ from shipwake.llm.bpe import with_column
 from shipwake.llm.blocks import partitions_of
 from shipwake.llm.components import connected_components
 from shipwake.llm.textscan import find_words, joined_words, runs, text_buffers
+from shipwake.session import materialize
 
 #: Parts of the bits that near fingerprints must share; more make smaller tiles, but more of them.
 SHARED = 2
@@ -158,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, se
     the fingerprint zero, and are linked like any other.  Null ids are never a
     group's id unless it has no other.
     """
-    marked = add_fingerprints(docs.select(id_column, text_column), shingle, seed, text_column).drop(text_column)
+    marked = materialize(add_fingerprints(docs.select(id_column, text_column), shingle, seed, text_column).drop(text_column))
     prints = marked.groupBy("fingerprint").agg(F.min(id_column).alias("least"))
     roots = connected_components(near_fingerprints(prints.select("fingerprint"), radius))
     rooted = (prints.join(roots, prints.fingerprint == roots.node, "left")
