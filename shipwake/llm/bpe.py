@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -85,6 +86,12 @@ def with_column(df: DataFrame, name: str, kind: str, add) -> DataFrame:
     return carried.mapInArrow(add, ", ".join([*fields, f"`{name}` {kind}"]))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> ChunkEncoder:
+    """The encoder of this worker process, which remembers words from one task to the next."""
+    return ChunkEncoder(WordEncoder(vocabulary).encode)
+
+
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
     """Add the token ids of each whole text.
 
@@ -94,7 +101,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_column: str = "text
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkEncoder(WordEncoder(vocabulary.value).encode)
+        known = worker_encoder(vocabulary.value)
         for batch in batches:
             yield from add_column(batch, ids_column, pa.list_(pa.int32()), lambda x: known.text(x.as_py()), text_column)
 
