@@ -7,10 +7,16 @@ does not fit the requested type (for example an MMSI beyond 32 bits).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MSG = "_msg"
+_END = "end of message"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key be parsed (the last value counts) instead of called unreadable."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def message_text(value: Column) -> Column:
@@ -19,8 +25,15 @@ def message_text(value: Column) -> Column:
 
 
 def parse_message(value: Column) -> Column:
-    """Parse message bytes into a variant; null when the text is not JSON."""
-    return F.try_parse_json(message_text(value))
+    """Parse message bytes into a variant; null when the text is not one complete JSON value.
+
+    The parser stops after the first value of a text.  The message is therefore
+    read as the first of two elements, and counts only if nothing comes between
+    it and the second.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), message_text(value), F.lit(f', "{_END}"]')))
+    complete = F.try_variant_get(both, "$[1]", "string") == _END
+    return F.when(complete, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def tag_is_string(msg: Column) -> Column:
@@ -58,6 +71,12 @@ def meta(name: str, type_name: str, msg: Column | None = None) -> Column:
     return field(f"$.MetaData.{name}", type_name, msg)
 
 
+def mmsi(type_name: str = "bigint", msg: Column | None = None) -> Column:
+    """The sender's MMSI; null when missing, written as text or with a fraction, or too large for the type."""
+    whole = F.schema_of_variant(meta("MMSI", "variant", msg)) == "BIGINT"
+    return F.when(whole, meta("MMSI", type_name, msg))
+
+
 def body(message_type_name: str, name: str, type_name: str, msg: Column | None = None) -> Column:
     """A member of the message body ``Message.<type>``."""
     return field(f"$.Message.{message_type_name}.{name}", type_name, msg)

@@ -32,6 +32,7 @@ def decode(feed: DataFrame) -> DataFrame:
     generator's output below the generator, so every message is parsed
     exactly once and filters still run before any shuffle.
     """
+    J.accept_repeated_keys(feed.sparkSession)
     if J.MSG in feed.columns:
         # A feed stored already decoded (see shipwake.sources.decoded): no parse.
         if _READABLE in feed.columns:
@@ -77,7 +78,7 @@ def metadata(feed: DataFrame) -> DataFrame:
     """The common MetaData block of every readable message, read with the fixed partial schema."""
     return readable_messages(feed, {
         "message_type": J.message_type(),
-        "MMSI": J.meta("MMSI", "int"),
+        "MMSI": J.mmsi("int"),
         "MMSI_String": J.meta("MMSI_String", "string"),
         "ShipName": J.meta("ShipName", "string"),
         "latitude": J.meta("latitude", "double"),
@@ -89,7 +90,7 @@ def metadata(feed: DataFrame) -> DataFrame:
 def position_fields() -> dict[str, Column]:
     """Position of any message, from MetaData: 32-bit MMSI (null beyond), latitude, longitude."""
     return {
-        "ShipMMSI": J.meta("MMSI", "int").cast("bigint"),
+        "ShipMMSI": J.mmsi("int").cast("bigint"),
         "Latitude": J.meta("latitude", "double"),
         "Longitude": J.meta("longitude", "double"),
     }
@@ -131,7 +132,7 @@ def static_reports(feed: DataFrame, keep: tuple[str, ...] = ("seq", "batch_id"))
     t = SHIP_STATIC
     msgs = readable_messages(feed, {
         "message_type": J.message_type(),
-        "MMSI": J.meta("MMSI", "bigint"),
+        "MMSI": J.mmsi(),
         "ShipName": trim_spaces(J.meta("ShipName", "string")),
         "ImoNumber": J.body(t, "ImoNumber", "bigint"),
         "MaximumStaticDraught": J.body(t, "MaximumStaticDraught", "double"),
@@ -151,7 +152,7 @@ def position_reports(feed: DataFrame) -> DataFrame:
     t = POSITION_REPORT
     msgs = readable_messages(feed, {
         "message_type": J.message_type(),
-        "MMSI": J.meta("MMSI", "bigint"),
+        "MMSI": J.mmsi(),
         "ShipName": J.meta("ShipName", "string"),
         "UserID": J.body(t, "UserID", "bigint"),
         "Latitude": J.body(t, "Latitude", "double"),

@@ -45,7 +45,7 @@ def link_previous(df: DataFrame, key: str, order: list[str], bucket: Column, car
 def fixes(feed: DataFrame) -> DataFrame:
     """Fixes with a usable MetaData position and a parseable event time, one per seq."""
     msgs = readable_messages(feed, {
-        "ShipMMSI": J.meta("MMSI", "int").cast("bigint"),
+        "ShipMMSI": J.mmsi("int").cast("bigint"),
         "Latitude": J.meta("latitude", "double"),
         "Longitude": J.meta("longitude", "double"),
         "event_time": parse_event_time(J.meta("time_utc", "string")),
@@ -100,7 +100,7 @@ def usable_position_reports(feed: DataFrame) -> DataFrame:
     t = POSITION_REPORT
     msgs = readable_messages(feed, {
         "message_type": J.message_type(),
-        "MMSI": J.meta("MMSI", "bigint"),
+        "MMSI": J.mmsi(),
         "Latitude": J.body(t, "Latitude", "double"),
         "Longitude": J.body(t, "Longitude", "double"),
         "Sog": J.body(t, "Sog", "double"),

@@ -171,7 +171,7 @@ def read_live(spark, root: str) -> DataFrame:
 
 def density_window_fixes(stream: DataFrame) -> DataFrame:
     fx = messages.readable_messages(stream, {
-        "ShipMMSI": J.meta("MMSI", "int").cast("bigint"),
+        "ShipMMSI": J.mmsi("int").cast("bigint"),
         "Latitude": J.meta("latitude", "double"),
         "Longitude": J.meta("longitude", "double"),
         "event_time": parse_event_time(J.meta("time_utc", "string"))}, dedupe=False)
