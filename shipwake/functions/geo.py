@@ -27,13 +27,13 @@ def knots(distance_km: Column, seconds: Column) -> Column:
 
 
 def pixel_x(lon: Column, width: int = MAP_WIDTH) -> Column:
-    """Map column of a longitude: truncated toward zero, never clamped (180 gives width)."""
-    return ((lon + 180.0) * F.lit(width / 360)).cast("int")
+    """Map column of a longitude: truncated toward zero, never clamped (180 gives width); null beyond any integer."""
+    return ((lon + 180.0) * F.lit(width / 360)).try_cast("int")
 
 
 def pixel_y(lat: Column, height: int = MAP_HEIGHT) -> Column:
-    """Map row of a latitude: truncated toward zero, never clamped."""
-    return ((90.0 - lat) * F.lit(height / 180)).cast("int")
+    """Map row of a latitude: truncated toward zero, never clamped; null beyond any integer."""
+    return ((90.0 - lat) * F.lit(height / 180)).try_cast("int")
 
 
 def valid_coordinates(lat: Column, lon: Column) -> Column:
@@ -43,7 +43,7 @@ def valid_coordinates(lat: Column, lon: Column) -> Column:
 
 def grid_cell(value: Column, cell_deg: float = 1.0) -> Column:
     """Index of the grid cell holding a coordinate (floor, so negatives work)."""
-    return F.floor(value / F.lit(float(cell_deg))).cast("int")
+    return F.floor(value / F.lit(float(cell_deg))).try_cast("int")
 
 
 def in_box(lat: Column, lon: Column, lat_min: Column, lon_min: Column, lat_max: Column, lon_max: Column) -> Column:

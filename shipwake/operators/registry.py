@@ -52,8 +52,8 @@ def distinct_ships_per_batch(ships: DataFrame) -> DataFrame:
 
 
 def coerce_record_types(rows: DataFrame) -> DataFrame:
-    """Wire types: Length and Width truncated toward zero to long."""
-    return rows.withColumn("Length", F.col("Length").cast("bigint")).withColumn("Width", F.col("Width").cast("bigint"))
+    """Wire types: Length and Width truncated toward zero to long; null where they do not fit."""
+    return rows.withColumns({name: F.col(name).try_cast("bigint") for name in ("Length", "Width")})
 
 
 def null_fields(columns: list[str]) -> F.Column:
