@@ -381,11 +381,11 @@ def port_calls(rows, min_minutes=30.0, still=0.5):
             continue
         mmsi = as_int(meta(m, "MMSI"))
         lat, lon = as_float(body(m, "PositionReport", "Latitude")), as_float(body(m, "PositionReport", "Longitude"))
-        sog, cog = as_float(body(m, "PositionReport", "Sog")), as_float(body(m, "PositionReport", "Cog"))
+        sog = as_float(body(m, "PositionReport", "Sog"))
         t = parse_time(meta(m, "time_utc"))
-        if None in (mmsi, lat, lon, sog, cog, t) or mmsi == 0:
+        if None in (mmsi, lat, lon, sog, t) or mmsi == 0:
             continue
-        if not (-90 <= lat <= 90 and -180 <= lon <= 180 and 0 <= sog <= 102.2 and 0 <= cog < 360):
+        if not (-90 <= lat <= 90 and -180 <= lon <= 180 and 0 <= sog <= 102.2):
             continue
         per[mmsi].append((t, r["seq"], sog, lat, lon))
     out = {}
