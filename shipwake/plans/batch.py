@@ -21,8 +21,8 @@ CHOSEN_CATEGORIES = ["cargo", "tanker"]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed, parsed once per session and shared by every job that reads it."""
-    return T.read_decoded_feed(spark, data_dir)
+    """The feed as received; each job parses the messages that it reads."""
+    return T.read_feed(spark, data_dir)
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def registered_ships_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def ships_never_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered ships with no readable message by MMSI and no static report by IMO number."""
     feed = _feed(spark, data_dir)
-    heard = messages.readable_messages(feed, {"MMSI": J.meta("MMSI", "bigint")}, dedupe=False) \
+    heard = messages.readable_messages(feed, {"MMSI": J.mmsi()}, dedupe=False) \
         .filter(F.col("MMSI").isNotNull()).select("MMSI").distinct()
     hulls = messages.readable_messages(feed, {"message_type": J.message_type(),
                                               "ImoNumber": J.body(messages.SHIP_STATIC, "ImoNumber", "bigint")},
@@ -385,7 +385,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir)
     t = messages.POSITION_REPORT
     speeds = messages.readable_messages(feed, {"message_type": J.message_type(),
-                                               "MMSI": J.meta("MMSI", "bigint"),
+                                               "MMSI": J.mmsi(),
                                                "Sog": J.body(t, "Sog", "double")})
     speeds = messages.route_message_type(speeds, t).filter(
         F.col("MMSI").isNotNull() & F.col("Sog").between(0.0, 102.2))
@@ -494,7 +494,7 @@ def port_calls(spark: SparkSession, data_dir: str, min_minutes: float = 30.0) ->
     from shipwake.learning.features import movement_reports
     from shipwake.operators.voyages import port_calls as stays
 
-    return stays(movement_reports(_feed(spark, data_dir)), min_minutes)
+    return stays(movement_reports(_feed(spark, data_dir), with_course=False), min_minutes)
 
 
 # ---------------------------------------------------------------- single operators over the feed
@@ -517,7 +517,7 @@ def parse_ship_static(spark: SparkSession, data_dir: str) -> DataFrame:
             J.body(messages.SHIP_STATIC, "MaximumStaticDraught", "double").alias("MaximumStaticDraught"),
             F.struct(*[J.body(messages.SHIP_STATIC, f"Dimension.{k}", "double").alias(k) for k in "ABCD"])
             .alias("Dimension")),
-        "MetaData": F.struct(J.meta("MMSI", "bigint").alias("MMSI"), J.meta("ShipName", "string").alias("ShipName"),
+        "MetaData": F.struct(J.mmsi().alias("MMSI"), J.meta("ShipName", "string").alias("ShipName"),
                              J.meta("latitude", "double").alias("latitude"),
                              J.meta("longitude", "double").alias("longitude"))})
     return messages.route_message_type(msgs, messages.SHIP_STATIC, column="MessageType")

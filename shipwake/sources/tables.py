@@ -20,58 +20,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-SMALL_INPUT_BYTES = 2 << 30
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int | None:
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for f in df.inputFiles():
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        return total
-    except Exception:
-        return None
-
+def read_feed(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw message topic as a batch table (seq, batch_id, broker_time, msg_key, msg_value, ...).
 
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a small table held in fewer files than cores over all cores.
-
-    A Parquet row group is read by one task, so a small feed written as one
-    large row group would be parsed by a single core.  Big inputs come in
-    many files and row groups and are left as they are: the round-robin
-    shuffle happens only below ``SMALL_INPUT_BYTES``.
+    ``partitions`` deals the messages out anew, for feeds that were written as
+    a few large row groups.
     """
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return df
-    size = _input_bytes(spark, df)
-    if size is None or size > SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(cores)
-
-
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw message topic as a batch table (seq, batch_id, broker_time, msg_key, msg_value, ...)."""
-    return spread_small_input(spark, read_table(spark, data_dir, FEED))
-
-
-def read_decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with each message parsed, decoded once per session (see :mod:`shipwake.sources.decoded`)."""
-    from shipwake.session import checkpoint_dir
-    from shipwake.sources.decoded import decoded_once
-
-    feed = read_feed(spark, data_dir)
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        # No shared folder to keep the decoded copy in: parse within each job.
-        return feed
-    return decoded_once(spark, feed)
+    feed = read_table(spark, data_dir, FEED)
+    return feed.repartition(partitions) if partitions else feed
