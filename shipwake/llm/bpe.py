@@ -35,6 +35,8 @@ class WordEncoder:
         #: The vocabulary's own rules for folding text and finding words in it.
         rules = Tokenizer.from_str(vocabulary)
         self.fold, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        #: Words recur in other case and beside other punctuation.
+        self.known = lru_cache(maxsize=1 << 18)(self.merge)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, whose bytes are given as the vocabulary's letters."""
@@ -66,11 +68,13 @@ class WordEncoder:
 
     def encode(self, chunk: str) -> list[int]:
         """Ids of a piece of text; special tokens in it keep their own ids."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.known(chunk.lower())
         for content, token in self.added.items():
             if content in chunk:
                 before, _, after = chunk.partition(content)
                 return [*self.encode(before), token, *self.encode(after)]
-        return [i for word, _ in self.split(self.fold(chunk)) for i in self.merge(word)]
+        return [i for word, _ in self.split(self.fold(chunk)) for i in self.known(word)]
 
 
 def read_vocabulary(path: str) -> str:
