@@ -97,6 +97,15 @@ def match_boxes(points: DataFrame, boxes: DataFrame, lat: str = "Latitude", lon:
     return hit.drop("_clat", "_clon", "lat_min", "lon_min", "lat_max", "lon_max")
 
 
+def inside_boxes(points: DataFrame, boxes: DataFrame, lat: str = "Latitude", lon: str = "Longitude",
+                 cell_deg: float = 10.0) -> DataFrame:
+    """Points inside at least one box, edges included, each once: a semi-join on the boxes' grid cells."""
+    cells = box_cells(boxes, cell_deg)
+    inside = ((_lat_cell(points[lat], cell_deg) == cells["_clat"]) & (_lon_cell(points[lon], cell_deg) == cells["_clon"])
+              & in_box(points[lat], points[lon], cells["lat_min"], cells["lon_min"], cells["lat_max"], cells["lon_max"]))
+    return points.join(cells, inside, "left_semi")
+
+
 def ships_in_boxes(live: DataFrame, boxes: DataFrame) -> DataFrame:
     """Live ships per watch box, boxes without ships included."""
     pairs = match_boxes(live.select("ShipMMSI", "Latitude", "Longitude"), boxes)

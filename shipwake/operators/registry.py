@@ -63,6 +63,17 @@ def null_fields(columns: list[str]) -> F.Column:
     return F.when(joined != "", joined)
 
 
+def broken_table_rule() -> F.Column:
+    """The first rule that a row breaks: keys and name are required, names are short, and MMSIs fit in 32 bits.
+
+    The history refers to ships by a 32-bit MMSI, so no position could ever belong to a larger one.
+    """
+    missing = null_fields(["ImoNumber", "MMSI", "ShipName"])
+    return (F.when(missing.isNotNull(), F.concat(F.lit("missing "), missing))
+            .when(name_length(F.col("ShipName")) > MAX_NAME_LENGTH, F.lit("name_too_long"))
+            .when(~F.col("MMSI").between(-(1 << 31), (1 << 31) - 1), F.lit("mmsi_out_of_range")))
+
+
 def ship_rows(feed: DataFrame) -> DataFrame:
     """Ship rows just before the wire null check: valid IMO, one row per batch and six values."""
     return coerce_record_types(distinct_ships_per_batch(valid_imo(static_messages(feed))))
@@ -121,8 +132,8 @@ def register_ships(records: DataFrame) -> DataFrame:
 class ShipsLoad:
     """Insert ship records into a ships table that already holds ``existing`` rows.
 
-    ``table`` is the resulting ships table, ``accepted`` the inserted
-    candidates (with first_seq), ``refused`` every other candidate with the
+    ``table`` is the resulting ships table, ``inserted`` its new rows,
+    ``accepted`` their candidates (with first_seq), ``refused`` every other candidate with the
     first reason that applies and the row holding the taken key.
     """
 
@@ -132,13 +143,13 @@ class ShipsLoad:
         eligible = candidates.filter(~F.col("_too_long")).drop("_too_long")
         self.existing = existing
         self.accepted = materialize(first_wins(eligible, existing))
-        feed_rows = self.accepted.select(
+        self.inserted = self.accepted.select(
             "ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught",
             F.col("Length").cast("double").alias("Length"), F.col("Width").cast("double").alias("Width"),
             F.col("broker_time").alias("timestamp"), F.lit("feed").alias("source"))
         old_rows = existing.select("ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width",
                                    "timestamp", F.lit("existing").alias("source"))
-        self.table = old_rows.unionByName(feed_rows)
+        self.table = old_rows.unionByName(self.inserted)
         # Holders of keys, with the seq from which they hold them (existing rows: always).
         holders = (existing.select("ImoNumber", "MMSI", F.lit(None).cast("long").alias("since"))
                    .unionByName(self.accepted.select("ImoNumber", "MMSI", F.col("first_seq").alias("since"))))
@@ -169,6 +180,10 @@ class ShipsLoad:
         return (self.refused.join(pairs, ["ImoNumber", "MMSI"], "left_anti")
                 .select("first_seq", "ImoNumber", "MMSI", "ShipName", "reason", "holder_imo", "holder_mmsi"))
 
+    def quarantine(self) -> DataFrame:
+        """Refused candidates by their seq, with the reason."""
+        return self.refused.select(F.lit("table").alias("stage"), F.col("first_seq").alias("seq"), "reason")
+
     def registry_keys(self) -> DataFrame:
         """(MMSI, since): existing ships hold their MMSI always (since null), feed ships from first_seq."""
         return self._holders.select("MMSI", "since")
@@ -193,8 +208,7 @@ def registry_quarantine(feed: DataFrame, load: ShipsLoad) -> DataFrame:
     rows = ship_rows(feed)
     wire = rows.filter(null_fields(SIX).isNotNull()) \
         .select(F.lit("wire").alias("stage"), F.col("first_seq").alias("seq"), F.lit("null_field").alias("reason"))
-    table = load.refused.select(F.lit("table").alias("stage"), F.col("first_seq").alias("seq"), "reason")
-    return invalid.unionByName(dups).unionByName(wire).unionByName(table)
+    return invalid.unionByName(dups).unionByName(wire).unionByName(load.quarantine())
 
 
 def lookup_ships(ships: DataFrame, mmsis: DataFrame) -> DataFrame:

@@ -6,18 +6,26 @@ Every function takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.functions import json as J
 from shipwake.operators import audit, density, history, identity, live, messages, registry, tracks
+from shipwake.session import scratch_dir
 from shipwake.sources import tables as T
+from shipwake.streaming import jobs
+from shipwake.streaming.tables import EpochTable
 
 CAP = history.DEFAULT_CAP
 CHUNK = history.DEFAULT_CHUNK
 SUBSCRIBED_TYPES = ["PositionReport", "ShipStaticData"]
 LISTED_TYPES = ["PositionReport", "ShipStaticData", "ExtendedClassBPositionReport"]
 CHOSEN_CATEGORIES = ["cargo", "tanker"]
+SHIPS_TABLE = ("ImoNumber bigint, MMSI bigint, ShipName string, MaximumStaticDraught double, Length double, "
+               "Width double, timestamp timestamp, source string")
+ORPHANS_TABLE = "seq bigint, ShipMMSI bigint, Latitude double, Longitude double"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +45,26 @@ def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_table(spark, data_dir, T.WATCH_BOXES)
 
 
+def _extend(spark: SparkSession, data_dir: str, store: str | None, name: str, schema: str,
+            find: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add what ``find`` makes of new feed batches to the table ``name`` in the folder ``store``; returns the table.
+
+    Batches that the table has are skipped, so a second run over the same feed
+    adds nothing.  Without ``store`` the table is a new one in the checkpoint folder.
+    """
+    table = EpochTable(spark, f"{store or scratch_dir(spark, name)}/{name}", schema)
+    feed, newest = table.new_batches(_feed(spark, data_dir))
+    if newest is not None:
+        table.write(find(feed), newest, partition_by)
+    return table.read()
+
+
 # ---------------------------------------------------------------- decoding
 
-def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed records the bridge skips, with the first failing check; each is logged."""
-    rejects = messages.rejected_records(_feed(spark, data_dir))
-    return rejects.select("seq", "reject_reason")
+def reject_malformed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Log every feed record that the bridge skips, with the first failing check; returns the log."""
+    return _extend(spark, data_dir, store, "reject_log", "seq bigint, reject_reason string",
+                   lambda feed: messages.rejected_records(feed).select("seq", "reject_reason"))
 
 
 def parse_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +103,13 @@ def filter_message_types(spark: SparkSession, data_dir: str, types: list[str] |
     return messages.filter_message_types(msgs, chosen).select("seq", "message_type", "batch_id")
 
 
-def record_contract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship and position records the wire contract drops, naming their null fields."""
-    feed = _feed(spark, data_dir)
+def record_contract_rejects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Quarantine the ship and position records that lack a required field, naming their null fields."""
+    return _extend(spark, data_dir, store, "record_quarantine", "kind string, seq bigint, null_fields string",
+                   _incomplete_records)
+
+
+def _incomplete_records(feed: DataFrame) -> DataFrame:
     ships = registry.ship_rows(feed).select(
         F.lit("ship").alias("kind"), F.col("first_seq").alias("seq"), registry.null_fields(registry.SIX).alias("null_fields"))
     positions = messages.raw_positions(feed).select(
@@ -142,10 +168,17 @@ def live_ships_in_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.ships_in_boxes(live_ship_map(spark, data_dir), _boxes(spark, data_dir))
 
 
-def split_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tile of every valid position record for the 4, 6 and 8 tile splits."""
-    records = messages.position_records(_feed(spark, data_dir), keep=("seq",))
-    return live.with_tiles(records).select("seq", "ShipMMSI", "Latitude", "Longitude", "tile4", "tile6", "tile8")
+def split_map_tiles(spark: SparkSession, data_dir: str, store: str | None = None, n_tiles: int = 4) -> DataFrame:
+    """Store valid positions in one folder per tile of the ``n_tiles`` split, so each map part is served alone.
+
+    Every row also names its tile in the 4, 6 and 8 tile splits.
+    """
+    columns = ["seq", "ShipMMSI", "Latitude", "Longitude", "tile4", "tile6", "tile8"]
+    stored = _extend(spark, data_dir, store, f"positions_by_tile{n_tiles}",
+                     "seq bigint, ShipMMSI bigint, Latitude double, Longitude double, tile4 int, tile6 int, tile8 int",
+                     lambda feed: live.with_tiles(messages.position_records(feed, keep=("seq",))).select(columns),
+                     partition_by=[f"tile{n_tiles}"])
+    return stored.select(columns)
 
 
 def live_ships_per_tile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +196,11 @@ def oldest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.oldest_positions(_stored(spark, data_dir), CHUNK).select(*history.HISTORY_COLUMNS)
 
 
-def cap_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.cap_history(_stored(spark, data_dir), CAP, CHUNK).select(*history.HISTORY_COLUMNS)
+def cap_history(spark: SparkSession, data_dir: str, cap: int = CAP, chunk: int = CHUNK) -> DataFrame:
+    """Rewrite the history table without its oldest chunks above the cap; returns the new table."""
+    path = scratch_dir(spark, "history")
+    history.cap_history(_stored(spark, data_dir), cap, chunk).select(*history.HISTORY_COLUMNS).write.parquet(path)
+    return spark.read.schema(jobs.HISTORY_SCHEMA).parquet(path)
 
 
 def history_per_ship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,18 +232,41 @@ def register_ships(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.register_ships(registry.ship_records(_feed(spark, data_dir)))
 
 
-def load_ships_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ships table after inserting the feed's ship records."""
-    return _ships_load(spark, data_dir).table
+def _insert_ships(spark: SparkSession, data_dir: str, store: str | None,
+                  refused: Callable[[DataFrame, registry.ShipsLoad], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Insert the ships of new feed batches into the table in ``store``; returns it and the quarantine.
+
+    A new table starts from the register.  The quarantine is written first,
+    and what it holds counts only once the ships of the same load are in.
+    """
+    root = store or scratch_dir(spark, "registry")
+    ships = EpochTable(spark, f"{root}/ships", SHIPS_TABLE)
+    quarantine = EpochTable(spark, f"{root}/ships_quarantine", jobs.QUARANTINE_SCHEMA)
+    feed, newest = ships.new_batches(_feed(spark, data_dir))
+    started = bool(ships.epochs())
+    if newest is not None or not started:
+        load = registry.load_ships(feed, ships.read() if started else _register(spark, data_dir))
+        epoch = -1 if newest is None else newest
+        quarantine.write(refused(feed, load), epoch)
+        ships.write(load.inserted if started else load.table, epoch)
+    return ships.read(), quarantine.read(among=ships.epochs())
+
+
+def load_ships_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Insert the feed's ship records into the ships table and quarantine those it refuses; returns the table.
+
+    Without ``store``, the folder of both tables, they are new ones in the checkpoint folder.
+    """
+    return _insert_ships(spark, data_dir, store, lambda _, load: load.quarantine())[0]
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ships_load(spark, data_dir).conflicts()
 
 
-def registry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = _feed(spark, data_dir)
-    return registry.registry_quarantine(feed, registry.load_ships(feed, _register(spark, data_dir)))
+def registry_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the ships table, and quarantine every static message dropped on the way; returns the quarantine."""
+    return _insert_ships(spark, data_dir, store, registry.registry_quarantine)[1]
 
 
 def _position_records_with_time(feed: DataFrame) -> DataFrame:
@@ -235,13 +294,30 @@ def orphan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("_later", F.lit(False)).alias("registered_later")))
 
 
-def load_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table after appending the feed's positions of registered ships and trimming."""
+def load_positions_table(spark: SparkSession, data_dir: str, store: str | None = None, cap: int = CAP,
+                         chunk: int = CHUNK) -> DataFrame:
+    """Append the positions of registered ships to the history table and trim it; returns the table.
+
+    Positions of other ships go to the table ``orphan_positions`` beside it.
+    Without ``store``, the folder of both, they are new ones in the checkpoint
+    folder.  A new history starts from the stored positions, and feed batches
+    that it has are skipped.
+    """
+    root = store or scratch_dir(spark, "positions")
+    table = EpochTable(spark, f"{root}/history", jobs.HISTORY_SCHEMA)
+    orphans = EpochTable(spark, f"{root}/orphan_positions", ORPHANS_TABLE)
     feed = _feed(spark, data_dir)
-    load = registry.load_ships(feed, _register(spark, data_dir))
-    kept = history.positions_of_known_ships(_position_records_with_time(feed), load.registry_keys(), at_arrival=True)
-    appended = history.append_positions(_stored(spark, data_dir), kept)
-    return history.cap_history(appended, CAP, CHUNK).select(*history.HISTORY_COLUMNS)
+    fresh, newest = table.new_batches(feed)
+    before = table.latest()
+    if newest is not None or before is None:
+        keys = registry.load_ships(feed, _register(spark, data_dir)).registry_keys()
+        records = _position_records_with_time(fresh)
+        appended = history.append_positions(_stored(spark, data_dir) if before is None else before,
+                                            history.positions_of_known_ships(records, keys, at_arrival=True))
+        epoch = -1 if newest is None else newest
+        orphans.write(history.orphan_positions(records, keys).select("seq", "ShipMMSI", "Latitude", "Longitude"), epoch)
+        table.write_version(history.cap_history(appended, cap, chunk).select(*history.HISTORY_COLUMNS), epoch)
+    return table.latest()
 
 
 def registered_ships_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,16 +477,20 @@ def positions_in_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "box_id", "ShipMMSI", "Latitude", "Longitude")
 
 
-def publish_feed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed messages of the subscribed types inside any watch box, keyed by their type."""
-    msgs = messages.readable_messages(_feed(spark, data_dir), {
-        "message_type": J.message_type(),
-        "latitude": J.meta("latitude", "double"),
-        "longitude": J.meta("longitude", "double")}, keep=("seq", "msg_value"))
-    chosen = messages.filter_message_types(msgs, SUBSCRIBED_TYPES)
-    inside = live.match_boxes(chosen.select("seq", "latitude", "longitude"), _boxes(spark, data_dir),
-                              lat="latitude", lon="longitude").select("seq").distinct()
-    return chosen.join(inside, "seq", "left_semi").select("seq", "message_type", "msg_value")
+def publish_feed_by_type(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish well-formed messages of the subscribed types inside any watch box, keyed by their type.
+
+    The topic is a table in the folder ``store`` (by default a new one in the
+    checkpoint folder), with the malformed records and their reasons beside it.
+    """
+    root = store or scratch_dir(spark, "bridge")
+    topic = EpochTable(spark, f"{root}/topic", jobs.PUBLISHED_SCHEMA)
+    feed, newest = topic.new_batches(_feed(spark, data_dir))
+    if newest is not None:
+        published, rejected = jobs.bridge_batch(feed, _boxes(spark, data_dir), SUBSCRIBED_TYPES)
+        EpochTable(spark, f"{root}/quarantine", jobs.QUARANTINE_SCHEMA).write(rejected, newest)
+        topic.write(published, newest)
+    return topic.read().select("seq", F.col("key").cast("string").alias("message_type"), F.col("value").alias("msg_value"))
 
 
 def replay_recent_positions(spark: SparkSession, data_dir: str, horizon_seconds: float = 60.0) -> DataFrame:
@@ -442,7 +522,6 @@ def probe_ship_details(spark: SparkSession, data_dir: str, radius: int = 5) -> D
 
 def export_position_report_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` PositionReports flattened, written as JSON files and read back."""
-    from shipwake.session import scratch_dir
     from shipwake.sources.export import export_reports, read_exported_reports
 
     sample = messages.first_n_reports(messages.position_reports(_feed(spark, data_dir)), n)
@@ -454,7 +533,6 @@ def export_position_report_sample(spark: SparkSession, data_dir: str, n: int = 1
 
 def archive_messages_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive readable messages as CSV per type, read it back and count records per type."""
-    from shipwake.session import scratch_dir
     from shipwake.sources.archive import archive_cells, read_archive, write_archive
 
     path = scratch_dir(spark, "archive")
@@ -537,8 +615,7 @@ def route_message_type(spark: SparkSession, data_dir: str, type_name: str = "Shi
 def filter_bounding_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position records inside at least one watch box, each once."""
     records = messages.position_records(_feed(spark, data_dir), keep=("seq",))
-    inside = live.match_boxes(records, _boxes(spark, data_dir)).select("seq").distinct()
-    return records.join(inside, "seq", "left_semi").select("seq", "ShipMMSI", "Latitude", "Longitude")
+    return live.inside_boxes(records, _boxes(spark, data_dir)).select("seq", "ShipMMSI", "Latitude", "Longitude")
 
 
 def filter_valid_imo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,10 +636,9 @@ def enforce_record_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship records checked against the ships table's column rules (name length)."""
-    records = registry.ship_records(_feed(spark, data_dir))
-    too_long = F.length("ShipName") > registry.MAX_NAME_LENGTH
-    return records.withColumn("reject_reason", F.when(too_long, F.lit("name_too_long")))
+    """Ship rows with the first rule of the ships table that each breaks (null when none)."""
+    rows = registry.ship_rows(_feed(spark, data_dir))
+    return rows.withColumn("reject_reason", registry.broken_table_rule())
 
 
 def lookup_ship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -615,7 +691,7 @@ def coerce_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship rows with the wire's long Length and Width next to the doubles they come from."""
     rows = registry.distinct_ships_per_batch(registry.valid_imo(registry.static_messages(_feed(spark, data_dir))))
     return rows.select("first_seq", F.col("Length").alias("length_double"), F.col("Width").alias("width_double"),
-                       F.col("Length").cast("bigint").alias("Length"), F.col("Width").cast("bigint").alias("Width"))
+                       F.col("Length").try_cast("bigint").alias("Length"), F.col("Width").try_cast("bigint").alias("Width"))
 
 
 def project_to_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -649,9 +725,17 @@ def extract_message_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_class_b_reports(spark, data_dir)
 
 
+def ship_record_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship records published as Avro files, keyed by ship name, and read back."""
+    from shipwake.sources.sinks import read_records, write_records
+
+    path = scratch_dir(spark, "ship-records-avro")
+    write_records(ship_records_job(spark, data_dir), path, fmt="avro")
+    return read_records(spark, path, fmt="avro")
+
+
 def record_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position records published as Avro files, keyed by MMSI text, and read back."""
-    from shipwake.session import scratch_dir
     from shipwake.sources.sinks import read_records, write_records
 
     records = messages.with_record_key(messages.position_records(_feed(spark, data_dir), keep=("seq", "batch_id")))

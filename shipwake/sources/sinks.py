@@ -19,8 +19,8 @@ def _format(fmt: str) -> str:
 
 
 def write_records(records: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write records as Parquet, Avro or JSON, replacing ``path``."""
-    writer = records.write.mode("overwrite").format(_format(fmt))
+    """Write records as Parquet, Avro or JSON to ``path``, which must be new."""
+    writer = records.write.format(_format(fmt))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -43,14 +43,3 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     return spark.read.jdbc(url, table, properties=dict(properties or {}))
-
-
-def select_sink_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep only the columns a sink accepts, in its order."""
-    return df.select(*columns)
-
-
-def write_tiled_positions(positions: DataFrame, path: str, n_tiles: int) -> None:
-    """Write positions (with their ``tile<n>`` column) in one folder per tile, so each map part is served alone."""
-    column = f"tile{n_tiles}"
-    write_records(positions.repartition(column), path, partition_by=[column])

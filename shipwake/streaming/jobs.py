@@ -5,7 +5,7 @@ trajectory legs.
 Each function takes the raw feed as a streaming DataFrame (from Kafka or a
 replay), starts one query with its own checkpoint and returns it.  Sinks are
 either Spark's exactly-once file sink or ``foreachBatch`` writers that
-overwrite the folder of their epoch, so a re-run epoch never writes twice.
+skip epochs that are complete, so a re-run epoch never writes twice.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def fan_out(stream: DataFrame, register: DataFrame, stored: DataFrame, root: str
             keys = load.registry_keys()
             kept = history.positions_of_known_ships(records, keys, at_arrival=True)
             appended = history.append_positions(tables.history_table(stored, before=epoch), kept)
-            tables.history.write(history.cap_history(appended, cap, chunk), epoch)
+            tables.history.write_version(history.cap_history(appended, cap, chunk), epoch)
             rejects = messages.rejected_records(batch).select(
                 F.lit("bridge").alias("stage"), "seq", F.col("reject_reason").alias("reason"))
             orphans = history.orphan_positions(records, keys).select(
@@ -157,7 +157,7 @@ def live_positions(stream: DataFrame, root: str, checkpoint: str,
         previous = table.latest(before=epoch)
         merged = changed if previous is None else \
             previous.join(changed.select("ShipMMSI"), "ShipMMSI", "left_anti").unionByName(changed)
-        table.write(merged, epoch)
+        table.write_version(merged, epoch)
 
     return _start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_seconds)
 
@@ -268,8 +268,8 @@ def recent_positions(stream: DataFrame, root: str, checkpoint: str, horizon_seco
             "seq", "broker_time", "ShipMMSI", "Latitude", "Longitude")
         previous = view.latest(before=epoch)
         current = records if previous is None else previous.unionByName(records)
-        view.write(history.recent_positions(current, now, horizon_seconds), epoch)
-        clock.write(spark.createDataFrame([(now,)], RECENT_MAX_SCHEMA), epoch)
+        view.write_version(history.recent_positions(current, now, horizon_seconds), epoch)
+        clock.write_version(spark.createDataFrame([(now,)], RECENT_MAX_SCHEMA), epoch)
 
     return _start(stream.writeStream.foreachBatch(process), checkpoint, trigger_seconds)
 
@@ -340,9 +340,7 @@ def bridge_batch(batch: DataFrame, boxes: DataFrame, types: list[str]) -> tuple[
         "latitude": J.meta("latitude", "double"),
         "longitude": J.meta("longitude", "double")}, keep=("seq", "msg_value"))
     chosen = messages.filter_message_types(msgs, types)
-    inside = live.match_boxes(chosen.select("seq", "latitude", "longitude"), boxes,
-                              lat="latitude", lon="longitude").select("seq").distinct()
-    published = chosen.join(inside, "seq", "left_semi").select(
+    published = live.inside_boxes(chosen, boxes, lat="latitude", lon="longitude").select(
         "seq", F.col("message_type").cast("binary").alias("key"), F.col("msg_value").alias("value"))
     rejected = messages.rejected_records(batch).select(
         F.lit("bridge").alias("stage"), "seq", F.col("reject_reason").alias("reason"))

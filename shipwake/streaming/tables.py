@@ -1,14 +1,16 @@
-"""Tables written by micro-batches, safe to replay.
+"""Tables written step by step, safe to replay.
 
-Each micro-batch writes its own ``epoch=<id>`` folder and overwrites it when
-Spark re-runs the epoch after a failure, so a replay never writes twice.  A
-job reads only epochs before the one it is writing, so a half-written epoch
-is never seen.  An append-only table is the union of its epochs; a
-versioned table keeps a complete copy per epoch and is read at its latest.
+Each step, a micro-batch or a batch load, writes a new ``epoch=<id>-<attempt>``
+folder.  Readers see only finished folders, and a step that runs again after a
+failure is not written twice.  An append-only table is the union of its epochs;
+a versioned table keeps a complete copy per epoch and is read at its latest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,46 +20,72 @@ class EpochTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._versions: list[str] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
-    def epochs(self) -> list[int]:
-        """Epochs whose folder was written completely."""
+    def _folders(self) -> dict[int, str]:
+        """The folder of each epoch that was written completely, in order."""
         fs, path, jvm = self._fs()
         if not fs.exists(path):
-            return []
-        done = []
+            return {}
+        done = {}
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("epoch="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+            if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.setdefault(int(name.removeprefix("epoch=").rsplit("-", 1)[0]), status.getPath().toString())
+        return dict(sorted(done.items()))
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+    def epochs(self) -> list[int]:
+        """Epochs that were written completely."""
+        return list(self._folders())
+
+    def write(self, df: DataFrame, epoch: int, partition_by: Sequence[str] = ()) -> str | None:
+        """Write an epoch's rows, unless it is complete; returns the new folder."""
+        if epoch in self._folders():
+            return None
+        folder = f"{self.root}/epoch={epoch}-{uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(folder)
+        return folder
+
+    def write_version(self, df: DataFrame, epoch: int, keep: int = 3) -> None:
+        """Write a complete copy of the table, and delete all but the last ``keep`` copies that this object wrote.
+
+        The copy before the newest must stay, as a step that runs again starts from it.
+        """
+        folder = self.write(df, epoch)
+        if folder:
+            self._versions.append(folder)
+        fs, _, jvm = self._fs()
+        while len(self._versions) > max(keep, 2):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._versions.pop(0)), True)
+
+    def _load(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders).drop("epoch")
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Union of the complete epochs (before ``before``)."""
-        chosen = [e for e in self.epochs() if before is None or e < before]
-        if not chosen:
-            return self._empty()
-        paths = [f"{self.root}/epoch={e}" for e in chosen]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self, before: int | None = None, among: Sequence[int] | None = None) -> DataFrame:
+        """Union of the complete epochs (before ``before``, and only those in ``among`` if given)."""
+        paths = [folder for epoch, folder in self._folders().items()
+                 if (before is None or epoch < before) and (among is None or epoch in among)]
+        return self._load(*paths) if paths else self._empty()
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (before ``before``), or None."""
-        chosen = [e for e in self.epochs() if before is None or e < before]
-        if not chosen:
-            return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/epoch={chosen[-1]}")
+        chosen = [folder for epoch, folder in self._folders().items() if before is None or epoch < before]
+        return self._load(chosen[-1]) if chosen else None
 
+    def new_batches(self, feed: DataFrame) -> tuple[DataFrame, int | None]:
+        """Feed batches after the last that was loaded here, and the number of the newest (None: nothing new).
 
-def with_epoch(df: DataFrame, epoch: int) -> DataFrame:
-    return df.withColumn("epoch", F.lit(epoch).cast("long"))
+        For tables whose epochs are numbered by the newest feed batch they
+        hold, so that a batch that arrives again is not loaded again.
+        """
+        done = self.epochs()
+        fresh = feed.filter(F.col("batch_id") > done[-1]) if done else feed
+        return fresh, fresh.agg(F.max("batch_id")).first()[0]

@@ -92,3 +92,11 @@ def test_identity_chains_join_one_cluster(spark):
     links = spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 20), (3, 20), (9, 90)], "ImoNumber bigint, MMSI bigint")
     got = [(r.cluster_id, list(r.imo_numbers), list(r.mmsis), r.n_messages) for r in identity_clusters(links).collect()]
     assert got == [(1, [1, 2, 3], [10, 20], 5)]
+
+
+def test_rules_of_the_ships_table(spark):
+    rows = [(1, 5, "A" * 100, None), (1, 5, "\U0001f6a2" * 101, "name_too_long"), (1, 5, "\U0001f6a2" * 60, None),
+            (None, 5, None, "missing ImoNumber,ShipName"), (1, 1 << 31, "B", "mmsi_out_of_range"), (1, (1 << 31) - 1, "", None)]
+    table = spark.createDataFrame(rows, "ImoNumber long, MMSI long, ShipName string, want string")
+    got = table.select("want", registry.broken_table_rule().alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]

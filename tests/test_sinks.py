@@ -48,19 +48,3 @@ def test_arrival_order_continues_after_the_previous_batch(spark):
     got = [(r.kafka_partition, r.kafka_offset, r.seq, r.batch_id)
            for r in assign_arrival_order(batch, 7, 100).orderBy("seq").collect()]
     assert got == [(0, 3, 101, 7), (0, 9, 102, 7), (2, 1, 103, 7), (1, 5, 104, 7)]
-
-
-def test_tiled_positions_land_in_one_folder_per_tile(spark):
-    import os
-
-    from shipwake.operators import live
-    from shipwake.sources.sinks import write_tiled_positions
-
-    pts = spark.createDataFrame([(1, 5, 10.0, 10.0), (2, 5, -10.0, -170.0), (3, 6, 10.0, 11.0)],
-                                "seq bigint, ShipMMSI bigint, Latitude double, Longitude double")
-    path = scratch_dir(spark, "tiles")
-    write_tiled_positions(live.with_tiles(pts), path, 4)
-    local = path.removeprefix("file:")
-    assert sorted(p for p in os.listdir(local) if p.startswith("tile4=")) == ["tile4=0", "tile4=3"]
-    back = read_records(spark, path)
-    assert sorted((r.seq, r.tile4) for r in back.collect()) == [(1, 3), (2, 0), (3, 3)]
