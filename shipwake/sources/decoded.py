@@ -25,7 +25,7 @@ def decode_feed(feed: DataFrame) -> DataFrame:
 
 
 def write_decoded_feed(feed: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = decode_feed(feed).write.mode("overwrite")
+    writer = decode_feed(feed).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def export_reports(reports: DataFrame, path: str, fmt: str = "json") -> None:
     """Write reports as JSON lines or CSV with a header."""
-    writer = reports.write.mode("overwrite")
+    writer = reports.write
     if fmt == "json":
         writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
     elif fmt == "csv":
