@@ -5,7 +5,8 @@ each document is an item.  For each new sequence a subset-sum program over the
 multiset of remaining lengths finds the fill closest to its capacity: the sums
 that lengths can reach are the bits of one integer, and going back through the
 steps tells how many items of each length to take.  Where no choice of whole
-items fills a sequence, the items left over are cut to fit.
+items fills a sequence, one more item is cut to close the gap, and the rest of
+it is an item again.
 """
 
 from __future__ import annotations
@@ -80,15 +81,22 @@ def pack_lengths(lengths: list[int], capacity: int) -> Iterator[list[tuple[int,
         chosen = closest_fill(counts, capacity - longest)
         pieces = [first, *(items[length].pop() for length, n in chosen.items() for _ in range(n))]
         items = defaultdict(list, {length: same for length, same in items.items() if same})
-        if sum(p[2] for p in pieces) < capacity:
-            pieces += [piece for same in items.values() for piece in same]
-            yield from _cut(pieces, capacity)
-            return
+        if gap := capacity - sum(p[2] for p in pieces):
+            if not items:
+                yield from _cut(pieces)
+                return
+            # Every item left is longer than the gap, or it would have been taken whole.
+            length = max(items)
+            doc, start, _ = items[length].pop()
+            if not items[length]:
+                del items[length]
+            pieces.append((doc, start, gap))
+            items[length - gap].append((doc, start + gap, length - gap))
         yield pieces
 
 
-def _cut(pieces: list[tuple[int, int, int]], capacity: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Fill sequences in order, cutting pieces where one ends."""
+def _cut(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Fill sequences whose lengths are falling powers of two, cutting pieces where one ends."""
     left = sum(length for _, _, length in pieces)
     room, sequence = 0, []
     for doc, start, length in pieces:
@@ -96,7 +104,7 @@ def _cut(pieces: list[tuple[int, int, int]], capacity: int) -> Iterator[list[tup
             if not room:
                 if sequence:
                     yield sequence
-                room, sequence = capacity if left >= capacity else 1 << left.bit_length() - 1, []
+                room, sequence = 1 << left.bit_length() - 1, []
             taken = min(room, length)
             sequence.append((doc, start, taken))
             start, length, room, left = start + taken, length - taken, room - taken, left - taken

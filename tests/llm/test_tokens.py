@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from shipwake.llm.bpe import decode_ids, encode_texts
-from shipwake.llm.packing import closest_fill, pack_documents
+from shipwake.llm.packing import closest_fill, pack_documents, pack_lengths
 
 
 def test_ids_and_decoded_text_equal_the_library(docs, vocabulary):
@@ -49,6 +49,24 @@ def test_closest_fill_is_the_best_subset_sum():
         assert sum(length * n for length, n in chosen.items()) == max(s for s in sums if s <= capacity)
 
 
+def test_a_gap_that_no_document_fits_cuts_only_one():
+    draw = random.Random(7)
+    lengths = [4090, 4000, *(draw.randint(100, 1500) for _ in range(500))]
+    sequences = list(pack_lengths(lengths, 4096))
+    documents = {}
+    for doc, start, length in (piece for pieces in sequences for piece in pieces):
+        documents.setdefault(doc, []).append((start, length))
+    for doc, n in enumerate(lengths):
+        end = 0
+        for start, length in sorted(documents[doc]):
+            assert start == end
+            end += length
+        assert end == n
+    full = [pieces for pieces in sequences if sum(length for _, _, length in pieces) == 4096]
+    assert len(full) == sum(lengths) // 4096
+    assert sum(len(pieces) > 1 for pieces in documents.values()) < len(full) / 5
+
+
 def test_no_documents(no_docs, vocabulary):
     assert encode_texts(no_docs, vocabulary).collect() == []
     assert pack_documents(no_docs, vocabulary).collect() == []
