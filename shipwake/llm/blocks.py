@@ -49,7 +49,7 @@ def deal_by_order(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def questions(block: int, step: int, keys: np.ndarray, buckets: int, records: np.ndarray | None = None) -> pa.Table:
-    """One row for each bucket that owns some of the sorted distinct ``keys``.
+    """One row for each bucket that owns some of the sorted ``keys``.
 
     ``records`` are sent in place of the keys where a bucket must know more.
     Keys that agree in their upper half go to the same bucket.

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shipwake.llm import blocks
-from shipwake.llm.textscan import (Rolling, covered, distinct, duplicates, is_in, kept_bytes, mix, runs,
+from shipwake.llm.textscan import (Rolling, covered, distinct, is_in, kept_bytes, mix, runs,
                                    sums_by_text, text_buffers)
 
 #: Bytes that the rolling hash covers.
@@ -32,10 +32,18 @@ GRAM = 16
 
 _UPPER = np.uint64(0xFFFFFFFF00000000)
 _LOWER = np.uint64(0x00000000FFFFFFFF)
-_HALF = np.uint64(32)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _SHARED_BEFORE, _SHARED_TRIGGER = 1, 2
 
+#: What a phrase is known by: the hashes of its trigger and of all its bytes.
+_KEY = np.dtype([("trigger", "u8"), ("phrase", "u8")])
+
+
+def _changes(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the trigger and where the phrase of sorted keys differ from those before."""
+    trigger, phrase = (ordered[name][1:] != ordered[name][:-1] for name in ("trigger", "phrase"))
+    return trigger, trigger | phrase
+
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest value of every ``width`` neighbours."""
@@ -52,8 +60,8 @@ class _Run:
     """The phrases of one run of texts.
 
     ``first`` and ``last`` are the starts of the first and last string whose
-    trigger is ``trigger``.  The upper half of ``key`` is the trigger's hash,
-    the lower half that of the whole phrase.
+    trigger is ``trigger``; ``key`` holds the hashes of the trigger and of the
+    whole phrase.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
@@ -70,21 +78,22 @@ class _Run:
         head = np.flatnonzero(new)
         self.first, self.trigger = start[head], trigger[head]
         self.last = start[np.append(head[1:], len(start)) - 1] if len(head) else start
-        whole = rolling.hash(self.first, self.last + length)
-        self.key = (grams[self.trigger] & _UPPER) | (whole >> _HALF)
+        self.key = np.empty(len(head), _KEY)
+        self.key["trigger"] = grams[self.trigger]
+        self.key["phrase"] = rolling.hash(self.first, self.last + length)
         self.doc = np.searchsorted(offsets, self.first, "right") - 1
 
 
 def _context_type(length: int) -> np.dtype:
     """What a bucket must know of a phrase to order its strings."""
-    return np.dtype([("key", "u8"), ("order", "i8"), ("before", "u1"), ("after", "u1"),
+    return np.dtype([("trigger", "u8"), ("order", "i8"), ("before", "u1"), ("after", "u1"),
                      ("left", "u1", length - GRAM), ("right", "u1", length)])
 
 
 def _contexts(run: _Run, some: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     made = np.zeros(len(some), _context_type(length))
     trigger = run.trigger[some]
-    made["key"], made["order"] = run.key[some], order[run.doc[some]]
+    made["trigger"], made["order"] = run.key["trigger"][some], order[run.doc[some]]
     made["before"], made["after"] = trigger - run.first[some], run.last[some] + length - trigger
     reach = np.arange(-(length - GRAM), length)
     inside = (reach >= -made["before"].astype(np.int64)[:, None]) & (reach < made["after"][:, None])
@@ -95,12 +104,13 @@ def _contexts(run: _Run, some: np.ndarray, order: np.ndarray, length: int) -> np
 
 def _judge_phrases(keys: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Does a block of earlier documents hold the phrase; do other phrases share its trigger."""
-    order = np.lexsort((block, keys))
+    order = np.lexsort((block, keys["phrase"], keys["trigger"]))
     ordered = keys[order]
+    new_trigger, new_phrase = _changes(ordered)
     flags = np.zeros(len(keys), np.uint8)
-    flags[order[1:]] = (ordered[1:] == ordered[:-1]) * np.uint8(_SHARED_BEFORE)
-    triggers = duplicates(distinct(ordered) >> _HALF)
-    return flags | is_in(keys >> _HALF, triggers) * np.uint8(_SHARED_TRIGGER)
+    flags[order[1:]] = ~new_phrase * np.uint8(_SHARED_BEFORE)
+    triggers = distinct(ordered["trigger"][1:][new_phrase & ~new_trigger])
+    return flags | is_in(keys["trigger"], triggers) * np.uint8(_SHARED_TRIGGER)
 
 
 def _judge_strings(phrases: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -108,9 +118,9 @@ def _judge_strings(phrases: np.ndarray, block: np.ndarray) -> np.ndarray:
     length = phrases["right"].shape[1]
     wide = np.zeros((len(phrases), -(-length // 8) * 8), np.uint8)
     wide[:, :length] = phrases["right"]
-    follows = np.lexsort((*wide.view(">u8").T[::-1], phrases["key"] >> _HALF))
+    follows = np.lexsort((*wide.view(">u8").T[::-1], phrases["trigger"]))
     phrases, right = phrases[follows], phrases["right"][follows]
-    trigger, order = phrases["key"] >> _HALF, phrases["order"]
+    trigger, order = phrases["trigger"], phrases["order"]
     differs = right[1:] != right[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
     common[trigger[1:] != trigger[:-1]] = -1
@@ -143,12 +153,12 @@ class _Block:
         order = table["_order"].to_numpy()
         self.length = length
         self.runs = [(_Run(d, o, length), order[a:b]) for a, b, d, o in runs(data, offsets)]
-        self.key = np.concatenate([np.empty(0, np.uint64), *(run.key for run, _ in self.runs)])
+        self.key = np.concatenate([np.empty(0, _KEY), *(run.key for run, _ in self.runs)])
         self.order = np.concatenate([np.empty(0, np.int64), *(ids[run.doc] for run, ids in self.runs)])
-        self.sorted = np.lexsort((self.order, self.key))
+        self.sorted = np.lexsort((self.order, self.key["phrase"], self.key["trigger"]))
         ordered = self.key[self.sorted]
         new = np.ones(len(ordered), bool)
-        new[1:] = ordered[1:] != ordered[:-1]
+        _, new[1:] = _changes(ordered)
         self.heads = self.sorted[new]
         self.rank = np.empty(len(ordered), np.int64)
         self.rank[self.sorted] = np.cumsum(new) - 1
@@ -206,12 +216,13 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, text_column: str =
     by_block = blocks.deal_by_order(docs.select(id_column, text_column), id_column).groupBy("_block")
 
     def ask_phrases(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return blocks.questions(key[0].as_py(), 1, _Block(table, text_column, length).keys, buckets)
+        keys = _Block(table, text_column, length).keys
+        return blocks.questions(key[0].as_py(), 1, keys["trigger"], buckets, keys)
 
     def ask_strings(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(table, text_column, length)
         _, some = block.open_phrases(replies)
-        return blocks.questions(key[0].as_py(), 2, block.keys[some], buckets, block.contexts(some))
+        return blocks.questions(key[0].as_py(), 2, block.keys["trigger"][some], buckets, block.contexts(some))
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(table, text_column, length)
@@ -229,7 +240,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, text_column: str =
         return pa.table([table[id_column], *made[:3], made[3].cast(pa.binary())],
                         [id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    phrases = blocks.answer(by_block.applyInArrow(ask_phrases, blocks.QUESTIONS), _judge_phrases)
+    phrases = blocks.answer(by_block.applyInArrow(ask_phrases, blocks.QUESTIONS), _judge_phrases, _KEY)
     asked = by_block.cogroup(phrases.groupBy("_block")).applyInArrow(ask_strings, blocks.QUESTIONS)
     strings = blocks.answer(asked, _judge_strings, _context_type(length))
     result = f"{id_column} {dict(docs.dtypes)[id_column]}, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -44,6 +44,14 @@ def test_strings_stay_with_their_first_document(docs, texts):
     assert found == expected
 
 
+def test_unlike_strings_with_half_a_hash_in_common_stay(spark):
+    # Made up so that the texts of a pair share their trigger and 32 bits of the hash of all their bytes.
+    pairs = [(333775, 742557), (655232, 646891), (916723, 616788), (502342, 763856)]
+    texts = [f"harbour no137456, berth {n:07d} is free today.!!!!" for pair in pairs for n in pair]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.n_removed for r in remove_earlier_strings(rows).collect()} == {0}
+
+
 def test_rows_without_id_or_with_equal_ids(spark):
     text = " ".join(map(str, range(60)))
     twins = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
