@@ -79,7 +79,8 @@ class _Run:
         self.first, self.trigger = start[head], trigger[head]
         self.last = start[np.append(head[1:], len(start)) - 1] if len(head) else start
         self.key = np.empty(len(head), _KEY)
-        self.key["trigger"] = grams[self.trigger]
+        # A trigger has the smallest hash around, so that hash is mixed again to spread over all buckets.
+        self.key["trigger"] = mix(grams[self.trigger])
         self.key["phrase"] = rolling.hash(self.first, self.last + length)
         self.doc = np.searchsorted(offsets, self.first, "right") - 1
 

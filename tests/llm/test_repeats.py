@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from texts import words
 
 from shipwake.llm.passages import remove_repeated_passages
-from shipwake.llm.phrases import remove_earlier_strings
+from shipwake.llm.phrases import _Block, remove_earlier_strings
 from shipwake.llm.repetition import judge_repetition
 
 
@@ -52,6 +54,13 @@ def test_unlike_strings_with_half_a_hash_in_common_stay(spark):
     assert {r.n_removed for r in remove_earlier_strings(rows).collect()} == {0}
 
 
+def test_triggers_spread_evenly_over_buckets():
+    text = " ".join(map(str, range(50_000)))
+    block = _Block(pa.table({"text": [text], "_order": [0]}), "text", 50)
+    shares = np.bincount((block.keys["trigger"] >> np.uint64(58)).astype(np.int64), minlength=64) / len(block.keys)
+    assert 0.5 / 64 < shares.min() and shares.max() < 2 / 64
+
+
 def test_rows_without_id_or_with_equal_ids(spark):
     text = " ".join(map(str, range(60)))
     twins = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
