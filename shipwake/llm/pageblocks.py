@@ -13,6 +13,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text for readers.
 HIDDEN = frozenset("script style template noscript svg iframe object canvas head".split())
+#: Elements that can stand in a head; any other begins the body, as both tags in between may be left out.
+IN_HEAD = frozenset("html head title meta link base basefont bgsound script style noscript noframes template".split())
+#: Elements of a head whose content does not end it.
+HEAD_PARTS = ("title", "noscript", "noframes", "template")
 #: A new element of this kind ends an open one of the same kind, up to the nearest of these containers.
 ENDS_ITSELF = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
                "th": ("tr", "table"), "option": ("select",)}
@@ -61,6 +65,8 @@ class _Cutter(HTMLParser):
         self.open = _Open()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             if tag == "br":
                 self.open.parts.append(" ")
@@ -68,8 +74,6 @@ class _Cutter(HTMLParser):
                 return
         else:
             self.finish()
-            if tag == "body":
-                self._end("head")
             self._end("p", ("table", "button"))
             if tag in ENDS_ITSELF:
                 self._end(tag, ENDS_ITSELF[tag])
@@ -96,7 +100,13 @@ class _Cutter(HTMLParser):
             if self.stack[i].tag in within:
                 return
 
+    def _end_head(self) -> None:
+        if "head" in self.stack[-1].names:
+            self._end("head", HEAD_PARTS)
+
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip():
+            self._end_head()
         if not self.stack[-1].hidden:
             self.open.parts.append(data)
             self.open.linked += len(data) * self.stack[-1].linked

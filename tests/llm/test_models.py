@@ -29,6 +29,15 @@ def test_labels_of_unseen_pages():
                                       "And a second part of it, <longer> than the first.")
 
 
+def test_a_head_ends_where_the_body_begins_without_tags():
+    head = "<head><title>T</title>\n<noscript><img src=/x></noscript><template><p>Not shown</p></template><meta name=a>"
+    for page, texts in ((f"{head}<article><p>One<p>Two</article>", ["One", "Two"]), (f"{head}<b>One</b> two", ["One two"]),
+                        (f"{head}One<p>Two", ["One", "Two"]), (f"{head}</head><body>One", ["One"])):
+        assert [b.text for b in cut_page(page)] == texts
+    bare = PAGE.replace("</head><body>", "")
+    assert [b.text for b in cut_page(bare)] == [b.text for b in cut_page(PAGE)]
+
+
 def test_pages_that_are_null_or_empty(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "", None), (3, PAGE, "old")], "page_id long, html string, text string")
     texts = {r.page_id: r.text for r in extract_main_text(pages).collect()}
