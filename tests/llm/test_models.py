@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from shipwake.llm.labelled_pages import labelled_pages
-from shipwake.llm.licenses import find_licences
+from shipwake.llm.licenses import all_notices, find_licences
 from shipwake.llm.maintext import extract_main_text, main_text, train
 from shipwake.llm.pageblocks import cut_page
 from shipwake.llm.quality import score_quality
@@ -68,3 +68,19 @@ def test_licence_notices(spark):
     found = sorted((r.doc_id, r.licence, r.word_index) for r in find_licences(docs).collect())
     assert found == [(0, "Apache-2.0", 50), (1, "MIT", 0), (5, "GPL-3.0", 0)]
     assert find_licences(docs.limit(0)).collect() == []
+
+
+def test_headers_and_full_texts_speak_for_one_licence(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cases = [(header.format(name, version), licence) for name, version, licence in (
+        ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+        ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0"))]
+    for licence, notices in all_notices().items():
+        cases += [(f"some words before it {notice} and some after", licence) for notice in notices]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {}
+    for row in find_licences(docs).collect():
+        found.setdefault(row.doc_id, []).append(row.licence)
+    wrong = [(text[:80], licence, found.get(i)) for i, (text, licence) in enumerate(cases) if found.get(i) != [licence]]
+    assert wrong == []
