@@ -32,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take long passages that the corpus repeats out of the texts."""
-    cut = remove_repeated_passages(docs).withColumnRenamed("kept", "text")
+    cut = remove_repeated_passages(docs, keep_layout=True).withColumnRenamed("kept", "text")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from shipwake.llm import blocks
 from shipwake.llm.textscan import (Rolling, covered, distinct, duplicates, find_words, is_in, joined_words,
-                                   runs, sums_by_text, text_buffers)
+                                   kept_bytes, runs, sums_by_text, text_buffers)
 
 #: Every difference modulo 21 is a difference of two of these remainders.
 PERIOD, COVER = 21, (0, 1, 6, 8, 18)
@@ -41,6 +41,14 @@ class _Run:
         at = np.flatnonzero(_IN_COVER[self.words.index % PERIOD] & (self.left >= length))
         return at, self.hashes.hash(at, at + length)
 
+    def without(self, gone: np.ndarray) -> pa.Array:
+        """The texts as they were, less the marked words and the white space between them."""
+        start, end, doc = (part[gone] for part in (self.words.start, self.words.end, self.words.doc))
+        at = np.flatnonzero(gone)
+        follows = np.flatnonzero((at[1:] == at[:-1] + 1) & (doc[1:] == doc[:-1])) + 1
+        start[follows] = end[follows - 1]
+        return kept_bytes(self.data, self.offsets, ~covered(start, end - start, len(self.data)))
+
     def around(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of the full windows that hold one of the anchors."""
         first = anchors - np.minimum(self.words.index[anchors], PERIOD - 1)
@@ -60,13 +68,13 @@ def _all(keys: list[np.ndarray]) -> np.ndarray:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, text_column: str = "text",
-                             id_column: str = "doc_id") -> DataFrame:
+                             id_column: str = "doc_id", keep_layout: bool = False) -> DataFrame:
     """Drop the words of every ``window``-word passage that occurs elsewhere in the corpus.
 
     Returns one row per document: its columns but the text, and in place of any
     of these names ``n_words``, ``n_removed`` and ``kept`` (the other words,
-    joined by one space).  Windows are judged on the
-    input, so every copy of a passage goes, the first one too.  A null text has
+    joined by one space, or with ``keep_layout`` in the line breaks and
+    indentation of the text).  Windows are judged on the input, so every copy of a passage goes, the first one too.  A null text has
     no words; a null id is returned as it came; rows that repeat an id are
     separate documents.  Words are compared byte by byte through 64-bit hashes.
     """
@@ -106,7 +114,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, text_column: str
             ends = np.concatenate([[0], np.cumsum(run.words.count)])
             n_words.append(pa.array(run.words.count, pa.int64()))
             n_removed.append(pa.array(sums_by_text(gone, ends), pa.int64()))
-            kept.append(joined_words(run.data, run.offsets, run.words, ~gone))
+            kept.append(run.without(gone) if keep_layout else joined_words(run.data, run.offsets, run.words, ~gone))
         columns = [pa.chunked_array(n_words, pa.int64()), pa.chunked_array(n_removed, pa.int64()),
                    pa.chunked_array(kept, pa.large_string()).cast(pa.string())]
         return pa.table([*(table[name] for name in carried), *columns], [*carried, *added])

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from texts import words
 
+from corpus_pipeline import cut_repeated_passages
 from shipwake.llm.passages import remove_repeated_passages
 from shipwake.llm.phrases import _Block, remove_earlier_strings
 from shipwake.llm.repetition import judge_repetition
@@ -29,6 +30,15 @@ def test_every_word_of_a_repeated_window_goes(docs, texts):
     assert 0 < sum(e[1] for e in expected.values()) < sum(e[0] for e in expected.values())
 
 
+def test_documents_keep_their_layout(spark):
+    passage = "\n".join(f"p{i}" for i in range(40))
+    texts = ["def f():\n\treturn  1\n", f"One\n\n{passage}\n  two\n", f"{passage} three\n\n four", None]
+    docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: (r.text, r.n_chars) for r in cut_repeated_passages(spark, docs, "").collect()}
+    expected = [texts[0], "One\n\n\n  two\n", " three\n\n four", ""]
+    assert kept == {i: (text, len(text)) for i, text in enumerate(expected)}
+
+
 def test_strings_stay_with_their_first_document(docs, texts):
     raw, first = [(t or "").encode() for t in texts], {}
     for i, b in enumerate(raw):
