@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.llm.bpe import decode_ids, encode_texts
+from shipwake.llm.collocations import mine_collocations
 from shipwake.llm.licenses import find_licences
 from shipwake.llm.maintext import extract_main_text
 from shipwake.llm.packing import pack_documents
@@ -20,8 +21,11 @@ from shipwake.llm.passages import remove_repeated_passages
 from shipwake.llm.phrases import remove_earlier_strings
 from shipwake.llm.quality import score_quality
 from shipwake.llm.repetition import judge_repetition
+from shipwake.llm.secrets import scan_files
 from shipwake.llm.simhash import near_duplicate_groups
 from shipwake.llm.topk import top_inner_products
+from shipwake.llm.whitening import whiten
+from shipwake.session import scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +103,38 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_main_text(_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most, for vocabularies and topic labels."""
+    return mine_collocations(_table(spark, data_dir, "documents"), longest=4, least=30, best=2000)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in the eight directions of most variance, scaled to variance 1, one row per direction.
+
+    Components are taken as floor(1024 x) + 100000.  Embeddings that are null or
+    hold a component that is null, not finite or beyond 2 ** 30 take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0**30))
+    vectors = _table(spark, data_dir, "embeddings").filter(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100000).alias("vector"))
+    return whiten(vectors, components=8).select(
+        "*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Passwords, keys and tokens in all documents: their number, and where they stand.
+
+    ``ledger`` keeps what was scanned for the next run; without it, everything is scanned.
+    """
+    found = scan_files(_table(spark, data_dir, "documents"), ledger or scratch_dir(spark, "secrets"), "doc_id")
+    spans = F.transform("secrets", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+    plain = F.transform(F.filter("secrets", lambda x: x["kind"].isin("assign", "access", "hex")),
+                        lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+    counts = [F.size(F.filter("secrets", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(F.array_join(plain, ","), 256).alias("base_sha256"),
+                        F.array_join(spans, ",").alias("spans"))
