@@ -21,6 +21,11 @@ from tokenizers import Tokenizer
 from shipwake.llm.wordcache import ChunkEncoder, add_column
 
 
+#: Words whose ids a worker keeps, some 100 MB in all.
+REMEMBERED_WORDS = 1 << 18
+LONGEST_REMEMBERED = 40
+
+
 class WordEncoder:
     """Encodes pieces of text that hold no white space."""
 
@@ -35,8 +40,11 @@ class WordEncoder:
         #: The vocabulary's own rules for folding text and finding words in it.
         rules = Tokenizer.from_str(vocabulary)
         self.fold, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        #: Words recur in other case and beside other punctuation.
-        self.known = lru_cache(maxsize=1 << 18)(self.merge)
+        self._remembered = lru_cache(maxsize=REMEMBERED_WORDS)(self.merge)
+
+    def known(self, word: str) -> list[int]:
+        """Ids of one word; words recur in other case and beside other punctuation, long ones seldom do."""
+        return self._remembered(word) if len(word) <= LONGEST_REMEMBERED else self.merge(word)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, whose bytes are given as the vocabulary's letters."""
@@ -83,11 +91,16 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def with_column(df: DataFrame, name: str, kind: str, add) -> DataFrame:
-    """Run ``add`` over Arrow batches; it appends one column, in place of any of that name."""
-    carried = df.drop(name)
+def with_columns(df: DataFrame, kinds: dict[str, str], add) -> DataFrame:
+    """Run ``add`` over Arrow batches; it appends the named columns, in place of any of those names."""
+    carried = df.drop(*kinds)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema]
-    return carried.mapInArrow(add, ", ".join([*fields, f"`{name}` {kind}"]))
+    return carried.mapInArrow(add, ", ".join([*fields, *(f"`{name}` {kind}" for name, kind in kinds.items())]))
+
+
+def with_column(df: DataFrame, name: str, kind: str, add) -> DataFrame:
+    """:func:`with_columns` for one column."""
+    return with_columns(df, {name: kind}, add)
 
 
 @lru_cache(maxsize=1)
@@ -96,20 +109,43 @@ def worker_encoder(vocabulary: str) -> ChunkEncoder:
     return ChunkEncoder(WordEncoder(vocabulary).encode)
 
 
-def encode_texts(docs: DataFrame, vocabulary_path: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
-    """Add the token ids of each whole text.
+@lru_cache(maxsize=1)
+def worker_strings(vocabulary: str) -> dict[int, bytes]:
+    """The string of each id, kept by this worker process."""
+    described = json.loads(vocabulary)
+    added = ((t["content"], t["id"]) for t in described["added_tokens"])
+    return {i: s.encode() for s, i in [*described["model"]["vocab"].items(), *added]}
+
+
+def text_of(ids: pa.ListScalar, strings: dict[int, bytes]) -> bytes:
+    """The strings that ids stand for, joined by one space."""
+    found = map(strings.get, ids.values.to_numpy().tolist() if ids.is_valid else ())
+    return b" ".join(s for s in found if s is not None)
+
+
+def encode_texts(docs: DataFrame, vocabulary_path: str, text_column: str = "text", ids_column: str = "ids",
+                 decoded_column: str | None = None) -> DataFrame:
+    """Add the token ids of each whole text, and if asked for, the text that they decode to.
 
     No special tokens are added and nothing is cut or padded.  A null or blank
-    text has no ids.  An existing column ``ids_column`` is replaced.
+    text has no ids.  Existing columns of the new names are replaced.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = worker_encoder(vocabulary.value)
         for batch in batches:
-            yield from add_column(batch, ids_column, pa.list_(pa.int32()), lambda x: known.text(x.as_py()), text_column)
+            encoded = add_column(batch, ids_column, pa.list_(pa.int32()), lambda x: known.text(x.as_py()), text_column)
+            if decoded_column:
+                strings = worker_strings(vocabulary.value)
+                for part in encoded:
+                    yield from add_column(part, decoded_column, pa.string(), lambda x: text_of(x, strings), ids_column, item_bytes=1)
+            else:
+                yield from encoded
 
-    return with_column(docs, ids_column, "array<int>", encode)
+    if decoded_column:
+        return with_columns(docs, {ids_column: "array<int>", decoded_column: "string"}, encode)
+    return with_columns(docs, {ids_column: "array<int>"}, encode)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str, ids_column: str = "ids",
@@ -121,14 +157,8 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, ids_column: str = "ids"
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
-        strings = {i: s.encode() for s, i in [*encoder.ids.items(), *encoder.added.items()]}
-
-        def text_of(ids: pa.ListScalar) -> bytes:
-            found = map(strings.get, ids.values.to_numpy().tolist() if ids.is_valid else ())
-            return b" ".join(s for s in found if s is not None)
-
+        strings = worker_strings(vocabulary.value)
         for batch in batches:
-            yield from add_column(batch, decoded_column, pa.string(), text_of, ids_column, item_bytes=1)
+            yield from add_column(batch, decoded_column, pa.string(), lambda x: text_of(x, strings), ids_column, item_bytes=1)
 
-    return with_column(encoded, decoded_column, "string", decode)
+    return with_columns(encoded, {decoded_column: "string"}, decode)

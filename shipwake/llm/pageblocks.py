@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -55,6 +56,8 @@ class _Cutter(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.stack = [_Element("", frozenset())]
+        #: Where the open elements of each kind stand in the stack.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.open = _Open()
 
     def finish(self) -> None:
@@ -83,6 +86,7 @@ class _Cutter(HTMLParser):
         names = {tag} if tag not in INLINE else set()
         for name in ("class", "id", "role"):
             names.update(f".{word}" for word in _NAME.findall((given.get(name) or "").lower()))
+        self.places[tag].append(len(self.stack))
         self.stack.append(_Element(tag, parent.names | names, given.get("data-label") or parent.label,
                                    parent.hidden or tag in HIDDEN, parent.linked or tag == "a"))
 
@@ -93,12 +97,16 @@ class _Cutter(HTMLParser):
 
     def _end(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """Close the innermost open element of this kind, with all that it holds."""
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-            if self.stack[i].tag in within:
-                return
+        places = self.places[tag]
+        if places and not any(self.places[w] and self.places[w][-1] > places[-1] for w in within):
+            closed = self.stack[places[-1]:]
+            del self.stack[places[-1]:]
+            for element in closed:
+                self.places[element.tag].pop()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section such as ``<![if IE]>``, whatever stands in it."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def _end_head(self) -> None:
         if "head" in self.stack[-1].names:
@@ -116,6 +124,9 @@ def cut_page(html: str | None) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space folded."""
     cutter = _Cutter()
     cutter.feed(html or "")
+    if cutter.rawdata.startswith("<!"):
+        # A comment that never ends hides the rest of the page.
+        cutter.rawdata = ""
     cutter.close()
     cutter.finish()
     return cutter.blocks

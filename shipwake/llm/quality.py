@@ -2,8 +2,10 @@
 
 One classifier sees the text (its words and its style), the other the page's
 metadata.  Each is trained on labelled rows and calibrated on others that it
-has not seen.  Over some rounds each gives labels to unlabelled documents that
-it is sure of, and the other learns from them.  The score of a document adds
+has not seen.  Over some rounds each labels all the unlabelled documents that it
+is sure of.  Spark counts how often each feature of the other view occurs among
+them, and the other view learns from these counts, so what is gathered depends on the
+number of features and not on that of documents.  The score of a document adds
 what both calibrated views say of it.
 """
 
@@ -19,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwake.llm.textscan import IS_SPACE, Rolling, distinct, find_words, runs, sums_by_text, text_buffers
+from shipwake.session import materialize
 
 #: Words fall into this many features, after which come the bins of the style measures.
 WORD_FEATURES, BINS = 1 << 20, 16
+FEATURES = WORD_FEATURES + 24 * BINS
 #: Standard errors by which a feature's share must differ to be learnt from.
 BEYOND_CHANCE = 4
 
@@ -89,13 +93,19 @@ def _sums(weights: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.n
 class View:
     """A logistic classifier over the features of one view, with a calibrated score."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(WORD_FEATURES + 24 * BINS, np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, np.float32))
     bias: float = 0.0
-    slope: float = 0.0
-    shift: float = 0.0
+    #: What the other views' labels say of each feature.
+    taught: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, np.float32))
+    #: Weights of the classifier's own score, of what it was taught, and of a constant.
+    scale: np.ndarray = field(default_factory=lambda: np.zeros(3))
+
+    def _evidence(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.stack([_sums(self.weights, features, counts) + self.bias,
+                         _sums(self.taught, features, counts) / np.sqrt(np.maximum(counts, 1)), np.ones(len(counts))], axis=1)
 
     def log_odds(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return self.slope * (_sums(self.weights, features, counts) + self.bias) + self.shift
+        return self._evidence(features, counts) @ self.scale
 
     def fit(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 120) -> None:
         """Train on the features whose share differs between good and bad rows beyond chance."""
@@ -119,17 +129,15 @@ class View:
         self.weights[telling] = weights
 
     def calibrate(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the slope and shift that turn raw scores into log-odds, on rows held out from training."""
-        raw = _sums(self.weights, features, counts) + self.bias
-        known = np.stack([raw, np.ones(len(raw))], axis=1)
+        """Fit the weights that turn the evidence into log-odds, on rows held out from training."""
+        known = self._evidence(features, counts)
         # One imagined row of each kind keeps the fit finite where the view makes no mistake.
         target = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
-        found = np.zeros(2)
+        self.scale = np.zeros(3)
         for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(known @ found, -30, 30)))
-            curve = (known * (p * (1 - p))[:, None]).T @ known + 1e-3 * np.eye(2)
-            found -= np.linalg.solve(curve, known.T @ (p - target) + 1e-3 * found)
-        self.slope, self.shift = (float(x) for x in found)
+            p = 1 / (1 + np.exp(-np.clip(known @ self.scale, -30, 30)))
+            curve = (known * (p * (1 - p))[:, None]).T @ known + 1e-3 * np.eye(3)
+            self.scale -= np.linalg.solve(curve, known.T @ (p - target) + 1e-3 * self.scale)
 
 
 def _take(view: tuple[np.ndarray, np.ndarray], some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,43 +148,56 @@ def _take(view: tuple[np.ndarray, np.ndarray], some: np.ndarray) -> tuple[np.nda
     return features[at], n
 
 
-def co_train(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 3,
-             sure: float = 0.97) -> tuple[list[View], float]:
-    """Train a classifier for each view, and return them with the log-odds of a good row.
+def _teach(unlabelled: DataFrame, models: list[View], features_of, sure: float) -> None:
+    """Let each view learn from the documents of which another view is sure.
 
-    ``labels`` are 1, 0, or -1 where unknown.  In each round a view labels the
-    unknown rows that it gives a probability of ``sure`` or more, either way,
-    and the other views train on them as well.  Every fifth known row is kept
-    for calibration.
+    Only features whose share differs between documents called good and bad beyond chance reach the driver.
     """
-    known = np.flatnonzero(labels >= 0)
-    held, used = known[::5], np.delete(known, np.s_[::5])
-    base = float(np.log((labels[known].sum() + 1) / (len(known) - labels[known].sum() + 1)))
-    models, unknown = [View() for _ in views], np.flatnonzero(labels < 0)
-    taught = [(used, labels[used])] * len(views)
-    for _ in range(rounds + 1):
-        told = []
-        for model, view, (rows, truth) in zip(models, views, taught):
-            model.fit(*_take(view, rows), truth)
-            model.calibrate(*_take(view, held), labels[held])
-            odds = model.log_odds(*_take(view, unknown))
-            clear = np.abs(odds) >= np.log(sure / (1 - sure))
-            told.append((unknown[clear], (odds[clear] > 0).astype(labels.dtype)))
-        for i in range(len(views)):
-            rows, truth = zip(*(t for j, t in enumerate(told) if j != i))
-            taught[i] = (np.concatenate([used, *rows]), np.concatenate([labels[used], *truth]))
-    return models, base
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
-                  text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
+    shared, limit = unlabelled.sparkSession.sparkContext.broadcast(models), np.log(sure / (1 - sure))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The cell after the last feature counts documents.
+        found = np.zeros((len(shared.value), 2, FEATURES + 1), np.int64)
+        for batch in batches:
+            views = features_of(batch)
+            for teacher, (model, seen) in enumerate(zip(shared.value, views)):
+                odds = model.log_odds(*seen)
+                for label, chosen in enumerate((odds <= -limit, odds >= limit)):
+                    rows = np.flatnonzero(chosen)
+                    for learner, view in enumerate(views):
+                        if learner != teacher:
+                            found[learner, label, :FEATURES] += np.bincount(_take(view, rows)[0], minlength=FEATURES)
+                            found[learner, label, FEATURES] += len(rows)
+        for view, (bad, good) in enumerate(found):
+            some = np.flatnonzero(bad + good)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), view, np.int32)), pa.array(some), pa.array(bad[some]),
+                                              pa.array(good[some])], ["view", "feature", "bad", "good"])
+
+    counts = materialize(unlabelled.mapInArrow(count, "view int, feature long, bad long, good long")
+                         .groupBy("view", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    for view, _, all_bad, all_good in counts.filter(F.col("feature") == FEATURES).collect():
+        models[view].taught[:] = 0
+        if not all_bad or not all_good:
+            continue
+        share = (F.col("bad") + F.col("good")) / (all_bad + all_good)
+        chance = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-12)) * (1 / all_bad + 1 / all_good))
+        telling = counts.filter((F.col("view") == view) & (F.col("feature") < FEATURES)
+                                & (F.abs(F.col("good") / all_good - F.col("bad") / all_bad) > BEYOND_CHANCE * chance)).toArrow()
+        good, bad = ((telling[c].to_numpy() + 1) / (n + 2) for c, n in (("good", all_good), ("bad", all_bad)))
+        models[view].taught[telling["feature"].to_numpy()] = np.log(good / bad)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, rounds: int = 2, sure: float = 0.97,
+                  metadata: tuple[str, ...] = ("source", "lang", "n_chars"), text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Score every document by a text and a metadata classifier trained together.
 
     ``labels`` has ``quality`` (1 is good) and ``toxic`` (1 is toxic) for some
     ids; a document is good if it is of quality and not toxic.  The classifiers
-    learn from at most ``sample`` labelled and ``sample`` other documents,
-    chosen by a hash of their ids; all documents are scored, over their whole
-    texts.  Adds ``text_score`` and ``metadata_score`` (calibrated
+    are trained on at most ``sample`` labelled documents, chosen by a hash of
+    their ids, every fifth of them for calibration.  In each of ``rounds`` a
+    view then labels all unlabelled documents that it gives a probability of
+    ``sure`` or more, either way, and the other learns from them.  All documents
+    are scored, over their whole texts.  Adds ``text_score`` and ``metadata_score`` (calibrated
     probabilities), ``score`` and ``kept`` (a score of one half or more), in
     place of any such columns.  A null text is empty, and nulls in metadata are
     a value of their own.  Without labels every document scores one half.
@@ -185,16 +206,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, metada
     carried, columns = docs.drop(*added), list(metadata)
     good = labels.filter("quality IS NOT NULL").groupBy(id_column).agg(
         F.min(F.expr("int(quality = 1 AND coalesce(toxic, 0) != 1)")).alias("good"))
-    draw = lambda ids: ids.orderBy(F.xxhash64(id_column), id_column).limit(sample)
-    known = draw(good.join(docs.select(id_column), id_column, "left_semi"))
-    others = draw(docs.select(id_column).distinct().join(good, id_column, "left_anti")).withColumn("good", F.lit(-1))
-    wanted = F.broadcast(known.unionByName(others))
-    chosen = docs.select(id_column, text_column, *columns).join(wanted, id_column)
+    known = good.join(docs.select(id_column), id_column, "left_semi").orderBy(F.xxhash64(id_column), id_column).limit(sample)
+    read = docs.select(id_column, text_column, *columns)
+    chosen = read.join(F.broadcast(known), id_column)
+    features_of = lambda batch: _features(batch, text_column, columns)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(f))
-                     for f, n in _features(batch, text_column, columns)]
+                     for f, n in features_of(batch)]
             yield pa.RecordBatch.from_arrays([batch[id_column], batch["good"].cast(pa.int32()), *cells],
                                              ["id", "good", "text", "metadata"])
 
@@ -205,13 +225,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, metada
               np.concatenate([np.empty(0, np.int64), *(c.value_lengths().to_numpy() for c in table[v].chunks)]).astype(np.int64))
              for v in ("text", "metadata")]
     truth = table["good"].to_numpy()
-    models, base = co_train(views, truth) if len(set(truth[truth >= 0].tolist())) == 2 else ([View(), View()], 0.0)
+    models, base = [View() for _ in views], 0.0
+    if len(set(truth.tolist())) == 2:
+        held = np.arange(0, len(truth), 5)
+        used = np.delete(np.arange(len(truth)), held)
+        base = float(np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1)))
+        unlabelled = read.join(good, id_column, "left_anti")
+        for turn in range(rounds + 1):
+            if turn:
+                _teach(unlabelled, models, features_of, sure)
+            for model, view in zip(models, views):
+                if not turn:
+                    model.fit(*_take(view, used), truth[used])
+                model.calibrate(*_take(view, held), truth[held])
     shared = docs.sparkSession.sparkContext.broadcast((models, base))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models, base = shared.value
         for batch in batches:
-            odds = [m.log_odds(*view) for m, view in zip(models, _features(batch, text_column, columns))]
+            odds = [m.log_odds(*view) for m, view in zip(models, features_of(batch))]
             # Both views start from the share of good documents, which counts once.
             scores = [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (*odds, sum(odds) - base)]
             cells = [*map(pa.array, scores), pa.array(scores[-1] >= 0.5)]

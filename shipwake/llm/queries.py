@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwake.llm.bpe import decode_ids, encode_texts
+from shipwake.llm.bpe import encode_texts
 from shipwake.llm.collocations import mine_collocations
 from shipwake.llm.licenses import find_licences
 from shipwake.llm.maintext import extract_main_text
@@ -74,9 +74,8 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to, to compare encoders by."""
-    vocabulary = word_vocabulary()
-    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode_ids(encoded, vocabulary).select(
+    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(texts, word_vocabulary(), decoded_column="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-#: Chunks that a worker remembers before it starts afresh (about 200 bytes each).
-MOST_CHUNKS = 1_000_000
+#: Memory that a worker's remembered chunks may take before it starts afresh.
+MOST_BYTES = 240 << 20
+#: What a remembered chunk takes beside its text and its ids.
+ENTRY_BYTES = 100
 
 #: ``str.split`` also cuts at these four separators, which vocabularies take for symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -32,11 +35,17 @@ class ChunkEncoder(dict):
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self._encode = encode
+        self.held = 0
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MOST_CHUNKS:
+        packed = np.array(self._encode(chunk), "<u4").tobytes()
+        size = ENTRY_BYTES + sys.getsizeof(chunk) + sys.getsizeof(packed)
+        if self.held + size > MOST_BYTES:
             self.clear()
-        packed = self[chunk] = np.array(self._encode(chunk), "<u4").tobytes()
+            self.held = 0
+        if size <= MOST_BYTES:
+            self[chunk] = packed
+            self.held += size
         return packed
 
     def text(self, text: str | None) -> bytes:

@@ -38,6 +38,12 @@ def test_a_head_ends_where_the_body_begins_without_tags():
     assert [b.text for b in cut_page(bare)] == [b.text for b in cut_page(PAGE)]
 
 
+def test_broken_and_deep_pages_are_read_in_time():
+    for page, texts in (("<p>One<![foo[x]]><p>Two", ["One", "Two"]), ("<p>One<![ b", ["One"]), ("<p>One<!-- open <p>Two", ["One"]),
+                        ("<div>" * 100_000 + "One", ["One"]), ("<p><button>" + "<div>" * 100_000 + "One", ["One"])):
+        assert [b.text for b in cut_page(page)] == texts
+
+
 def test_pages_that_are_null_or_empty(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "", None), (3, PAGE, "old")], "page_id long, html string, text string")
     texts = {r.page_id: r.text for r in extract_main_text(pages).collect()}
@@ -61,6 +67,21 @@ def test_quality_of_unlabelled_documents(spark):
     assert {r.score for r in score_quality(docs, known.limit(0), metadata=("source",)).collect()} == {0.5}
 
 
+def test_views_teach_each_other_about_unlabelled_documents(spark):
+    """Made-up junk from one source; its telling word never occurs in a labelled document."""
+    draw, rows = random.Random(6), []
+    for i in range(1500):
+        junk = draw.random() < 0.4
+        words = ["".join(draw.choices("aeiourstln", k=5)) for _ in range(30)]
+        rows.append((i, " ".join([*words, "zzyzx"] if junk and i >= 300 else words), "spam" if junk else "press", not junk))
+    labels = spark.createDataFrame([(i, int(good), 0) for i, _, _, good in rows[:300]], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, good boolean")
+    alone, taught = ([r for r in score_quality(docs, labels, rounds=n, metadata=("source",)).collect() if r.doc_id >= 300] for n in (0, 1))
+    right = lambda found: sum((r.text_score >= 0.5) == r.good for r in found) / len(found)
+    assert right(alone) < 0.7
+    assert all(r.kept == r.good for r in taught)
+
+
 def test_licence_notices(spark):
     texts = ["x " * 50 + "Licensed under the Apache License,\nVersion 2.0.", "released under THE mit license",
              "the license under which it was released", None, "", "This work is licensed under the GNU General Public License, version 3."]

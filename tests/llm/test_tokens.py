@@ -7,6 +7,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from shipwake.llm import wordcache
 from shipwake.llm.bpe import decode_ids, encode_texts
 from shipwake.llm.packing import closest_fill, pack_documents, pack_lengths
 
@@ -19,6 +20,20 @@ def test_ids_and_decoded_text_equal_the_library(docs, vocabulary):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_one_pass_encodes_and_decodes(docs, vocabulary):
+    both = encode_texts(docs, vocabulary, decoded_column="kept").select("doc_id", "ids", "kept")
+    apart = decode_ids(encode_texts(docs, vocabulary), vocabulary, decoded_column="kept").select("doc_id", "ids", "kept")
+    assert sorted(both.collect()) == sorted(apart.collect())
+
+
+def test_remembered_chunks_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(wordcache, "MOST_BYTES", 20_000)
+    encoder = wordcache.ChunkEncoder(lambda chunk: [len(chunk)] * len(chunk))
+    for n in [*range(1, 300), 50_000, 1, 2]:
+        assert encoder.text("汉" * n) == np.full(n, n, "<u4").tobytes()
+        assert sum(len(packed) for packed in encoder.values()) <= encoder.held <= 20_000
+
+
 def test_pieces_hold_every_token_once_without_padding(docs, texts, vocabulary):
     library = Tokenizer.from_file(vocabulary)
     documents, sequences = {}, {}
