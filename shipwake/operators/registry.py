@@ -113,7 +113,10 @@ def first_wins(candidates: DataFrame, existing: DataFrame | None = None) -> Data
             break
         winners = flagged.filter(F.col("_wins")).select("first_seq", "ImoNumber", "MMSI")
         accepted_parts.append(winners)
-        remaining = (flagged.filter(~F.col("_wins")).select("first_seq", "ImoNumber", "MMSI")
+        losers = flagged.filter(~F.col("_wins"))
+        if losers.isEmpty():
+            break
+        remaining = (losers.select("first_seq", "ImoNumber", "MMSI")
                      .join(winners.select("ImoNumber"), "ImoNumber", "left_anti")
                      .join(winners.select("MMSI"), "MMSI", "left_anti"))
     spark = candidates.sparkSession
@@ -143,10 +146,7 @@ class ShipsLoad:
         eligible = candidates.filter(~F.col("_too_long")).drop("_too_long")
         self.existing = existing
         self.accepted = materialize(first_wins(eligible, existing))
-        self.inserted = self.accepted.select(
-            "ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught",
-            F.col("Length").cast("double").alias("Length"), F.col("Width").cast("double").alias("Width"),
-            F.col("broker_time").alias("timestamp"), F.lit("feed").alias("source"))
+        self.inserted = self.inserted_with()
         old_rows = existing.select("ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width",
                                    "timestamp", F.lit("existing").alias("source"))
         self.table = old_rows.unionByName(self.inserted)
@@ -174,6 +174,13 @@ class ShipsLoad:
                                         holder_imo.alias("holder_imo"), holder_mmsi.alias("holder_mmsi"))
         self._holders = holders
 
+    def inserted_with(self, *columns: str) -> DataFrame:
+        """The new rows of the ships table, with more columns of their records."""
+        return self.accepted.select(
+            "ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught",
+            F.col("Length").cast("double").alias("Length"), F.col("Width").cast("double").alias("Width"),
+            F.col("broker_time").alias("timestamp"), F.lit("feed").alias("source"), *columns)
+
     def conflicts(self) -> DataFrame:
         """Refused candidates except exact repeats of a held (ImoNumber, MMSI) pair."""
         pairs = self._holders.select("ImoNumber", "MMSI").distinct()

@@ -1,45 +1,31 @@
 """Tracks: consecutive fixes linked into legs, summaries, jumps and dead reckoning.
 
-Linking a fix to the previous fix of the same ship is a ``lag`` over the
-ship's fixes.  A single ship can send a large share of all messages, so the
-window is not partitioned by ship alone: fixes are split into (ship, time
-bucket) partitions, linked inside each bucket, and the first fix of every
-bucket is linked to the last fix of the ship's previous non-empty bucket
-through a small table of one row per (ship, bucket).
+A single ship can send a large share of all messages, so ships are followed
+through time buckets; see :mod:`shipwake.operators.sequences`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipwake.functions import json as J
 from shipwake.functions.geo import destination_point, haversine_km, knots, valid_coordinates
 from shipwake.functions.timeparse import parse_event_time, seconds_between
+from shipwake.operators.live import plottable, project_to_pixels
 from shipwake.operators.messages import POSITION_REPORT, readable_messages, route_message_type
+from shipwake.operators.sequences import by_hour, carry_forward, number_runs, pieces
+from shipwake.session import materialize
 
 
 def link_previous(df: DataFrame, key: str, order: list[str], bucket: Column, carry: list[str]) -> DataFrame:
     """Add ``prev_<c>`` for each carried column: the value in the previous row of ``key`` in ``order``.
 
     ``bucket`` must never decrease along ``order`` within a key.  No window
-    partition holds more than one bucket of one key.
+    partition holds more than one bucket of one key.  ``df`` is stored first, so what it is made from is read once.
     """
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    local = df.withColumn("_bucket", bucket)
-    for c in carry:
-        local = local.withColumn(f"prev_{c}", F.lag(c).over(w))
-    local = local.withColumn("_first", F.row_number().over(w) == 1)
-    rank_key = F.struct(*[F.col(c) for c in order])
-    lasts = local.groupBy(key, "_bucket").agg(*[F.max_by(c, rank_key).alias(f"_last_{c}") for c in carry])
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    prev_bucket = lasts.select(key, "_bucket", *[F.lag(f"_last_{c}").over(wb).alias(f"_bprev_{c}") for c in carry])
-    firsts = local.filter(F.col("_first")).drop(*[f"prev_{c}" for c in carry])
-    firsts = firsts.join(prev_bucket, [key, "_bucket"], "left")
-    for c in carry:
-        firsts = firsts.withColumnRenamed(f"_bprev_{c}", f"prev_{c}")
-    rest = local.filter(~F.col("_first"))
-    return rest.unionByName(firsts).drop("_bucket", "_first")
+    linked = carry_forward(materialize(df), key, order, bucket, before={"_last": F.struct(*carry)})
+    return linked.select(*df.columns, *[F.col(f"_last.{c}").alias(f"prev_{c}") for c in carry])
 
 
 def fixes(feed: DataFrame) -> DataFrame:
@@ -73,6 +59,16 @@ def legs(fix_rows: DataFrame, by_event_time: bool = True) -> DataFrame:
         .alias("distance_km"))
 
 
+def map_tracks(fix_rows: DataFrame) -> DataFrame:
+    """Each ship's path over the map: successive fixes on one pixel form a point, and points are numbered along the path."""
+    plotted = project_to_pixels(plottable(fix_rows))
+    aggregates = [F.min("event_time").alias("entered_at"), F.max("event_time").alias("left_at"), F.count(F.lit(1)).alias("n_fixes")]
+    parts = pieces(plotted, "ShipMMSI", ["event_time", "seq"], by_hour(), ["x", "y"], aggregates)
+    points = number_runs(parts, "ShipMMSI", ["x", "y"], "step").groupBy("ShipMMSI", "step", "x", "y").agg(
+        F.min("entered_at").alias("entered_at"), F.max("left_at").alias("left_at"), F.sum("n_fixes").alias("n_fixes"))
+    return points.select("ShipMMSI", "step", "x", "y", "entered_at", "left_at", "n_fixes")
+
+
 def track_summary(fix_rows: DataFrame, leg_rows: DataFrame) -> DataFrame:
     """Per ship: fixes, time span, distance travelled and fastest leg in knots."""
     per_fix = fix_rows.groupBy("ShipMMSI").agg(

@@ -408,6 +408,11 @@ def trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.legs(tracks.fixes(_feed(spark, data_dir)), by_event_time=True)
 
 
+def map_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ship's path on the live map, pixel by pixel."""
+    return tracks.map_tracks(tracks.fixes(_feed(spark, data_dir)))
+
+
 def ship_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fx = tracks.fixes(_feed(spark, data_dir))
     return tracks.track_summary(fx, tracks.legs(fx, by_event_time=True))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEED = "ais_feed"
+VOYAGE_FEED = "voyage_feed"
 SHIP_REGISTER = "ship_register"
 STORED_POSITIONS = "stored_positions"
 MAP_PROBES = "map_probes"
