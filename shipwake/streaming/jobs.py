@@ -14,23 +14,26 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from shipwake.functions import json as J
 from shipwake.functions.geo import EARTH_RADIUS_KM, valid_coordinates
 from shipwake.functions.timeparse import parse_event_time
 from shipwake.operators import audit, history, live, messages, registry
 from shipwake.operators.density import with_cells
+from shipwake.operators.ranking import number_rows
 from shipwake.streaming.tables import EpochTable
 
 SHIPS_SCHEMA = ("ImoNumber bigint, MMSI bigint, ShipName string, MaximumStaticDraught double, Length double, "
                 "Width double, timestamp timestamp, source string, first_seq bigint")
 HISTORY_SCHEMA = "id bigint, ShipMMSI bigint, Latitude double, Longitude double, timestamp timestamp"
 QUARANTINE_SCHEMA = "stage string, seq bigint, reason string"
-BATCHES_SCHEMA = "batch_id bigint"
+STEPS_SCHEMA = ("last_seq bigint, last_batch bigint, last_id bigint, n_rows bigint, cut_age bigint, cut_id bigint, "
+                "offsets map<int, bigint>")
 LIVE_SCHEMA = ("ShipMMSI bigint, Latitude double, Longitude double, x int, y int, first_seq bigint, "
                "last_seq bigint")
 SIGHTINGS_SCHEMA = ("MMSI bigint, first_seq bigint, first_broker_time timestamp, message_type string, "
@@ -39,6 +42,11 @@ RECENT_SCHEMA = "seq bigint, broker_time timestamp, ShipMMSI bigint, Latitude do
 RECENT_MAX_SCHEMA = "max_broker_time timestamp"
 
 
+def stored_columns(schema: str) -> list[str]:
+    """The column names of a table's schema."""
+    return [column.split()[0] for column in schema.split(", ")]
+
+
 def _start(writer, checkpoint: str, trigger_seconds: float | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_seconds:
@@ -70,73 +78,160 @@ def _start_windowed(writer, spark, checkpoint: str, trigger_seconds: float | Non
 
 # ------------------------------------------------------------------ fan-out
 
-class FanOutTables:
-    """The tables the fan-out job writes under one root folder."""
+class FeedTables:
+    """The ships table and the position history, extended by one micro-batch at a time.
+
+    New ships and positions are appended.  A trim only moves ``cut``, the age of the
+    newest deleted row, which readers filter on.  One row of progress per
+    step holds the cut and the counters that the next step starts from; it is
+    written last, so a step without one is run again, and tables that it has
+    written already are not written twice.
+    """
 
-    def __init__(self, spark, root: str):
+    def __init__(self, spark, root: str, register: DataFrame, stored: DataFrame, cap: int = history.DEFAULT_CAP,
+                 chunk: int = history.DEFAULT_CHUNK):
         self.ships = EpochTable(spark, f"{root}/ships", SHIPS_SCHEMA)
-        self.history = EpochTable(spark, f"{root}/history", HISTORY_SCHEMA)
+        self.positions = EpochTable(spark, f"{root}/history", HISTORY_SCHEMA)
         self.quarantine = EpochTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-        self.batches = EpochTable(spark, f"{root}/batches", BATCHES_SCHEMA)
-
-    def ships_table(self, register: DataFrame, before: int | None = None) -> DataFrame:
-        old = register.select("ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width",
-                              "timestamp", F.lit("existing").alias("source"))
-        return old.unionByName(self.ships.read(before).drop("first_seq"))
-
-    def history_table(self, stored: DataFrame, before: int | None = None) -> DataFrame:
-        latest = self.history.latest(before)
-        return latest if latest is not None else stored.select(*history.HISTORY_COLUMNS)
+        self.steps = EpochTable(spark, f"{root}/steps", STEPS_SCHEMA)
+        self.spark, self.register, self.stored, self.cap, self.chunk = spark, register, stored, cap, chunk
+        self._last: tuple[int, Row] | None = None
+
+    def progress(self, before: int | None = None) -> Row:
+        """The counters after the last finished step."""
+        if self._last and (before is None or self._last[0] < before):
+            return self._last[1]
+        latest = self.steps.latest(before)
+        if latest is not None:
+            return latest.first()
+        n, last_id = self.stored.agg(F.count(F.lit(1)), F.coalesce(F.max("id"), F.lit(0))).first()
+        return Row(last_seq=0, last_batch=None, last_id=last_id, n_rows=n, cut_age=None, cut_id=None, offsets={})
+
+    def finish(self, epoch: int, progress: Row) -> None:
+        values = progress.asDict() | {"offsets": F.create_map(*(F.lit(x) for pair in progress.offsets.items() for x in pair))}
+        columns = [F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(STEPS_SCHEMA)]
+        self.steps.write_version(self.spark.range(0, 1, 1, 1).select(*columns), epoch)
+        self._last = (epoch, progress)
+
+    def ships_table(self, before: int | None = None) -> DataFrame:
+        """The register and the ships of the feed, with the arrival number that registered each (null: the register)."""
+        old = self.register.select("ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught", "Length", "Width",
+                                   "timestamp", F.lit("existing").alias("source"), F.lit(None).cast("long").alias("first_seq"))
+        return old.unionByName(self.ships.read(before))
+
+    def history_table(self, progress: Row | None = None, before: int | None = None) -> DataFrame:
+        """The stored positions and the feed's, without those that trims deleted."""
+        progress = progress or self.progress()
+        rows = self.stored.select(*history.HISTORY_COLUMNS).unionByName(self.positions.read(before))
+        return rows if progress.cut_age is None else rows.filter(history.newer_than(progress.cut_age, progress.cut_id))
+
+    def insert(self, batch: DataFrame, epoch: int, progress: Row) -> Row:
+        """Register the ships of a batch, then store the positions of registered ships; returns the new counters.
+
+        Refused rows go to the quarantine table with the stage that refused them.
+        """
+        load = registry.ShipsLoad(registry.ship_records(batch), self.ships_table(before=epoch))
+        self.ships.write(load.inserted_with("first_seq"), epoch)
+        keys = self.ships_table().select("MMSI", F.col("first_seq").alias("since"))
+        records = messages.position_records(batch, keep=("seq", "batch_id", "broker_time"))
+        kept = history.positions_of_known_ships(records, keys, at_arrival=True)
+        numbered = number_rows(kept, ["seq"], F.date_trunc("second", F.col("broker_time")), progress.last_id, "id")
+        self.positions.write(numbered.select("id", "ShipMMSI", "Latitude", "Longitude", F.col("broker_time").alias("timestamp")), epoch)
+        orphans = history.orphan_positions(records, keys).select(
+            F.lit("orphan").alias("stage"), "seq", F.lit("unregistered_ship").alias("reason"))
+        self.quarantine.write(registry.registry_quarantine(batch, load).unionByName(orphans)
+                              .unionByName(rejects_before_ships(batch)), epoch)
+        added = self.positions.read(among=[epoch]).count()
+        new = progress.asDict() | {"last_id": progress.last_id + added, "n_rows": progress.n_rows + added}
+        if deleted := history.rows_to_delete(new["n_rows"], self.cap, self.chunk):
+            oldest = history.oldest_positions(self.history_table(progress, before=epoch + 1), deleted)
+            new["cut_age"], new["cut_id"] = oldest.agg(F.max(F.struct(history.age(), "id"))).first()[0]
+            new["n_rows"] -= deleted
+        return Row(**new)
+
+
+def rejects_before_ships(batch: DataFrame) -> DataFrame:
+    """Records that are not readable messages, and positions that lack a field."""
+    unreadable = messages.rejected_records(batch).select(
+        F.lit("bridge").alias("stage"), "seq", F.col("reject_reason").alias("reason"))
+    incomplete = messages.raw_positions(batch).select(
+        F.lit("position_wire").alias("stage"), "seq",
+        registry.null_fields(["ShipMMSI", "Latitude", "Longitude"]).alias("reason")).filter(F.col("reason").isNotNull())
+    return unreadable.unionByName(incomplete)
 
 
-def fan_out(stream: DataFrame, register: DataFrame, stored: DataFrame, root: str, checkpoint: str,
-            cap: int = history.DEFAULT_CAP, chunk: int = history.DEFAULT_CHUNK,
-            trigger_seconds: float | None = None) -> StreamingQuery:
+def fan_out(stream: DataFrame, tables: FeedTables, checkpoint: str, trigger_seconds: float | None = None) -> StreamingQuery:
     """One source drives the ship branch and then the position branch of every micro-batch.
 
     Ships are inserted first, so a position is kept when its ship was
     accepted at a seq no later than its own, within a batch too.  Feed
-    batches already committed are skipped, empty batches write nothing, and
-    every refused row lands in the quarantine table with its stage.
+    batches that were stored before are skipped, and empty ones write nothing.
     """
-    spark = stream.sparkSession
-    tables = FanOutTables(spark, root)
+    def process(batch_df: DataFrame, epoch: int) -> None:
+        progress = tables.progress(before=epoch)
+        batch = batch_df if progress.last_batch is None else batch_df.filter(F.col("batch_id") > progress.last_batch)
+        batch = messages.decode(batch).persist()
+        try:
+            last = batch.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                new = tables.insert(batch, epoch, progress)
+                tables.finish(epoch, Row(**(new.asDict() | {"last_batch": last})))
+        finally:
+            batch.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, trigger_seconds)
+
+
+# ------------------------------------------------------------------ live topic
+
+RECORDS_SCHEMA = ("kafka_partition int, kafka_offset bigint, broker_time timestamp, arrival_no bigint, message_type string, "
+                  "msg_key binary, msg_value binary")
+
+
+def ingest_topic(stream: DataFrame, tables: FeedTables, root: str, checkpoint: str,
+                 trigger_seconds: float | None = None) -> StreamingQuery:
+    """Land each record of the raw topic once, numbered in arrival order, and feed both branches with it.
+
+    ``stream`` has only what the topic gives: kafka_partition, kafka_offset,
+    broker_time, msg_key and msg_value.  A partition is read in the order of
+    its offsets, so a record at or below the last landed offset is one that is
+    read again.  The numbering continues from the last finished step, whatever
+    the division into micro-batches.
+    """
+    landed = EpochTable(stream.sparkSession, f"{root}/records", RECORDS_SCHEMA)
 
     def process(batch_df: DataFrame, epoch: int) -> None:
-        done = tables.batches.read(before=epoch)
-        batch = batch_df.join(F.broadcast(done), "batch_id", "left_anti").persist()
+        progress = tables.progress(before=epoch)
+        new = batch_df
+        if progress.offsets:
+            seen = F.create_map(*(F.lit(x) for pair in progress.offsets.items() for x in pair))
+            new = new.filter(F.col("kafka_offset") > F.coalesce(F.try_element_at(seen, "kafka_partition"), F.lit(-1)))
+        new = new.dropDuplicates(["kafka_partition", "kafka_offset"])
+        numbered = number_rows(new, ["broker_time", "kafka_partition", "kafka_offset"], F.date_trunc("second", F.col("broker_time")),
+                               progress.last_seq, "arrival_no")
+        kind = F.when(F.col("_readable"), J.message_type())
+        landed.write(messages.decode(numbered).withColumn("message_type", kind).select(*stored_columns(RECORDS_SCHEMA)), epoch)
+        records = landed.read(among=[epoch])
+        ends = records.groupBy("kafka_partition").agg(F.max("kafka_offset"), F.max("arrival_no")).collect()
+        if not ends:
+            return
+        batch = messages.decode(records.select(F.col("arrival_no").alias("seq"), F.lit(epoch).cast("long").alias("batch_id"),
+                                               "broker_time", "msg_value")).persist()
         try:
-            if batch.isEmpty():
-                return
-            existing = tables.ships_table(register, before=epoch)
-            load = registry.ShipsLoad(registry.ship_records(batch), existing)
-            tables.ships.write(load.accepted.select(
-                "ImoNumber", "MMSI", "ShipName", "MaximumStaticDraught",
-                F.col("Length").cast("double").alias("Length"), F.col("Width").cast("double").alias("Width"),
-                F.col("broker_time").alias("timestamp"), F.lit("feed").alias("source"), "first_seq"), epoch)
-            records = messages.position_records(batch, keep=("seq", "batch_id", "broker_time"))
-            keys = load.registry_keys()
-            kept = history.positions_of_known_ships(records, keys, at_arrival=True)
-            appended = history.append_positions(tables.history_table(stored, before=epoch), kept)
-            tables.history.write_version(history.cap_history(appended, cap, chunk), epoch)
-            rejects = messages.rejected_records(batch).select(
-                F.lit("bridge").alias("stage"), "seq", F.col("reject_reason").alias("reason"))
-            orphans = history.orphan_positions(records, keys).select(
-                F.lit("orphan").alias("stage"), "seq", F.lit("unregistered_ship").alias("reason"))
-            wire = messages.raw_positions(batch).select(
-                F.lit("position_wire").alias("stage"), "seq",
-                registry.null_fields(["ShipMMSI", "Latitude", "Longitude"]).alias("reason")) \
-                .filter(F.col("reason").isNotNull())
-            quarantine = (registry.registry_quarantine(batch, load).unionByName(rejects)
-                          .unionByName(orphans).unionByName(wire))
-            tables.quarantine.write(quarantine, epoch)
-            tables.batches.write(batch.select("batch_id").distinct(), epoch)
+            done = tables.insert(batch, epoch, progress)
         finally:
             batch.unpersist()
+        tables.finish(epoch, Row(**(done.asDict() | {
+            "last_seq": max(last for _, _, last in ends), "offsets": progress.offsets | {p: offset for p, offset, _ in ends}})))
 
     return _start(stream.writeStream.foreachBatch(process), checkpoint, trigger_seconds)
 
 
+def read_topic_records(spark, root: str) -> DataFrame:
+    """All landed records with their arrival numbers and values."""
+    return EpochTable(spark, f"{root}/records", RECORDS_SCHEMA).read()
+
+
 # ------------------------------------------------------------------ live map
 
 def live_positions(stream: DataFrame, root: str, checkpoint: str,
