@@ -21,26 +21,27 @@ PORT_KM = 1.0
 
 
 def sailing_fixes(feed: DataFrame) -> DataFrame:
-    """Position reports with a known place, speed and time, each with the fix before it and the destination announced last.
+    """Position reports with a known place, speed and time, each with the fix before it and what the ship said of itself last.
 
-    ``destination`` is what the ship's last static report up to the fix says;
-    reports without one don't count.  ``last`` is null for a ship's first fix.
+    ``destination`` and ``ship_type`` are what the ship's last static report up to
+    the fix says; reports without one don't count.  ``last`` is null for a ship's first fix.
     """
     body = lambda name: J.body(POSITION_REPORT, name, "double")
     events = readable_messages(feed, {
         "kind": J.message_type(), "ShipMMSI": J.mmsi("int").cast("bigint"),
         "event_time": parse_event_time(J.meta("time_utc", "string")),
         "Latitude": body("Latitude"), "Longitude": body("Longitude"), "Sog": body("Sog"),
-        "announced": normalize_destination(J.body(SHIP_STATIC, "Destination", "string"))})
+        "announced": normalize_destination(J.body(SHIP_STATIC, "Destination", "string")), "type": J.body(SHIP_STATIC, "Type", "int")})
     is_fix = ((F.col("kind") == POSITION_REPORT) & valid_coordinates(F.col("Latitude"), F.col("Longitude"))
               & (F.col("Sog") < 102.3) & ~F.isnan("Sog"))
     known = events.filter(F.col("ShipMMSI").isNotNull() & F.col("event_time").isNotNull()) \
         .withColumn("is_fix", F.coalesce(is_fix, F.lit(False))) \
-        .withColumn("announced", F.when(F.col("kind") == SHIP_STATIC, F.col("announced"))) \
-        .filter(F.col("is_fix") | F.col("announced").isNotNull()).drop("kind")
+        .withColumns({c: F.when(F.col("kind") == SHIP_STATIC, F.col(c)) for c in ("announced", "type")}) \
+        .filter("is_fix OR announced IS NOT NULL OR type IS NOT NULL").drop("kind")
     fix = F.when(F.col("is_fix"), F.struct("event_time", "seq", "Latitude", "Longitude", "Sog"))
-    followed = carry_forward(materialize(known), "ShipMMSI", ORDER, by_hour(), latest={"destination": F.col("announced")}, before={"last": fix})
-    return followed.filter("is_fix").drop("is_fix", "announced")
+    followed = carry_forward(materialize(known), "ShipMMSI", ORDER, by_hour(), 
+                             latest={"destination": F.col("announced"), "ship_type": F.col("type")}, before={"last": fix})
+    return followed.filter("is_fix").drop("is_fix", "announced", "type")
 
 
 def stays(fixes: DataFrame) -> DataFrame:
@@ -48,16 +49,17 @@ def stays(fixes: DataFrame) -> DataFrame:
 
     Returns ShipMMSI, and of the first and last fix: seq and event_time
     (``stay``, ``arrived``, ``left_seq``, ``left_at``); Latitude, Longitude and
-    destination are those of the first.
+    destination are those of the first, ``left_for`` and ship_type what the ship said by the last.
     """
     slow = fixes.withColumn("slow", F.col("Sog") < STILL_KNOTS)
     parts = pieces(slow, "ShipMMSI", ORDER, by_hour(), ["slow"], [
-        F.min(F.struct(*ORDER, "Latitude", "Longitude", "destination")).alias("first"), F.max(F.struct(*ORDER)).alias("end")])
+        F.min(F.struct(*ORDER, "Latitude", "Longitude", "destination")).alias("first"), F.max(F.struct(*ORDER, "destination", "ship_type")).alias("end")])
     runs = number_runs(parts, "ShipMMSI", ["slow"]).filter("slow").groupBy("ShipMMSI", "run").agg(
         F.min("first").alias("first"), F.max("end").alias("end"))
     return runs.filter(seconds_between(F.col("end.event_time"), F.col("first.event_time")) >= STAY_SECONDS).select(
         "ShipMMSI", F.col("first.seq").alias("stay"), F.col("first.event_time").alias("arrived"), F.col("end.seq").alias("left_seq"),
-        F.col("end.event_time").alias("left_at"), "first.Latitude", "first.Longitude", "first.destination")
+        F.col("end.event_time").alias("left_at"), "first.Latitude", "first.Longitude", "first.destination",
+        F.col("end.destination").alias("left_for"), "end.ship_type")
 
 
 def _leg_pieces(fixes: DataFrame) -> DataFrame:
@@ -117,6 +119,15 @@ def trips(fixes: DataFrame, port_stays: DataFrame) -> DataFrame:
         "ShipMMSI", "stay", "from_port", "to_port", "hours", F.coalesce("km", F.lit(0.0)).alias("km"))
 
 
+def departures(fixes: DataFrame, stay_rows: DataFrame) -> DataFrame:
+    """Stays after which the ship was heard again, with its stays before and after (null: none, or still at sea)."""
+    following = Window.partitionBy("ShipMMSI").orderBy("arrived", "stay")
+    around = [step(c).over(following).alias(f"{name}_{c}") for name, step in (("next", F.lead), ("prior", F.lag))
+              for c in stay_rows.columns if c != "ShipMMSI"]
+    heard = fixes.groupBy("ShipMMSI").agg(F.max(F.struct(*ORDER)).alias("heard"))
+    return stay_rows.select("*", *around).join(heard, "ShipMMSI").filter(F.struct(F.col("left_at"), F.col("left_seq")) < F.col("heard")).drop("heard")
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str, step: float, out: str) -> DataFrame:
     """The median of each group, without a whole group in one task.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipwake.learning import departures
 from shipwake.operators import encounters, ports, tracks
 from shipwake.session import materialize
 from shipwake.sources import tables as T
@@ -41,3 +42,15 @@ def encounter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ships that will pass within a nautical mile in half an hour if they keep speed and course."""
     return encounters.collision_risks(tracks.usable_position_reports(_feed(spark, data_dir)))
+
+
+def predict_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ship that leaves port will sail until its next stop."""
+    fixes = materialize(ports.sailing_fixes(_feed(spark, data_dir)))
+    return departures.predict_arrival_time(ports.departures(fixes, ports.stays(fixes)))
+
+
+def predict_next_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which port each ship that leaves port will stop next."""
+    fixes = materialize(ports.sailing_fixes(_feed(spark, data_dir)))
+    return departures.predict_next_port(ports.departures(fixes, ports.with_ports(ports.stays(fixes))))

@@ -103,3 +103,43 @@ def test_exact_median(spark):
 def test_no_reports(spark):
     none = spark.createDataFrame([], "MMSI long, seq long, Latitude double, Longitude double, Sog double, Cog double, time_utc string")
     assert collision_risks(none).collect() == []
+
+
+@pytest.fixture(scope="module")
+def sailing(data_root):
+    """A larger feed, with finished trips of more than a hundred ships."""
+    d = str(data_root / "sf0.1")
+    rows = M.read_rows(f"{d}/voyage_feed.parquet")
+    return d, {(s, f[b]["seq"]): ((f[nxt[0]]["t"] - f[b]["t"]) / V.HOUR if nxt else None, nxt and f[nxt[0]]["seq"], f[a]["seq"])
+               for s, f in V.by_ship(rows).items() for st in [V.stays(f)]
+               for (a, b), nxt in zip(st, [*st[1:], None]) if b + 1 < len(f)}, V.port_of_stays(rows)
+
+
+def test_arrival_times_beat_the_median_on_held_out_ships(spark, sailing):
+    d, trips, _ = sailing
+    rows = voyages.predict_arrival_time(spark, d).collect()
+    check(rows, {k: dict(actual_hours=h, held_out=k[0] % 5 == 0) for k, (h, _, _) in trips.items()}, ["ShipMMSI", "from_seq"],
+          ["actual_hours", "held_out"])
+    assert all(r.predicted_hours >= 0 for r in rows)
+    usual = V.median(r.actual_hours for r in rows if r.actual_hours is not None and not r.held_out)
+    tested = [r for r in rows if r.actual_hours is not None and r.held_out]
+    error = lambda guess: sum(abs(guess(r) - r.actual_hours) for r in tested) / len(tested)
+    assert len(tested) > 20
+    assert error(lambda r: r.predicted_hours) < 0.6 * error(lambda r: usual)
+
+
+def test_next_ports_beat_the_usual_one_on_held_out_ships(spark, sailing):
+    d, trips, port = sailing
+    rows = voyages.predict_next_port(spark, d).collect()
+    check(rows, {k: dict(actual_port=port.get(n), from_port=port[s]) for k, (_, n, s) in trips.items()}, ["ShipMMSI", "from_seq"],
+          ["actual_port", "from_port"])
+    assert {r.predicted_port for r in rows} <= set(port.values())
+    follows = {}
+    for r in rows:
+        if r.actual_port is not None and not r.held_out:
+            follows.setdefault(r.from_port, []).append(r.actual_port)
+    usual = {p: min(set(n), key=lambda x: (-n.count(x), x)) for p, n in follows.items()}
+    tested = [r for r in rows if r.actual_port is not None and r.held_out]
+    right = lambda guess: sum(guess(r) == r.actual_port for r in tested) / len(tested)
+    print(right(lambda r: r.predicted_port), right(lambda r: usual.get(r.from_port)))
+    assert right(lambda r: r.predicted_port) > right(lambda r: usual.get(r.from_port)) + 0.1
