@@ -71,6 +71,14 @@ def meta(name: str, type_name: str, msg: Column | None = None) -> Column:
     return field(f"$.MetaData.{name}", type_name, msg)
 
 
+def meta_as_written(name: str, value: Column | None = None) -> Column:
+    """A member of ``MetaData`` as text; a number keeps the digits that it has in the message."""
+    text = message_text(value if value is not None else F.col("msg_value"))
+    digits = F.regexp_extract(text, rf'"MetaData"\s*:\s*\{{[^{{}}]*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = F.schema_of_variant(meta(name, "variant")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    return F.coalesce(F.when(number & (digits != ""), digits), meta(name, "string"))
+
+
 def mmsi(type_name: str = "bigint", msg: Column | None = None) -> Column:
     """The sender's MMSI; null when missing, written as text or with a fraction, or too large for the type."""
     whole = F.schema_of_variant(meta("MMSI", "variant", msg)) == "BIGINT"

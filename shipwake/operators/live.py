@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.geo import in_box, map_tile, pixel_x, pixel_y, valid_coordinates
 from shipwake.operators.messages import raw_positions
+from shipwake.operators.sequences import number_runs, pieces
 
 
 def plottable(positions: DataFrame) -> DataFrame:
@@ -147,10 +148,12 @@ def hit_test(probes: DataFrame, live: DataFrame, radius: int = 5) -> DataFrame:
     A range join done as an equi-join on square grid cells of side
     ``2 * radius + 1``: a probe's square touches at most four cells, each
     ship sits in exactly one, and the exact test follows the join.  The hit
-    is the candidate with the smallest ``first_seq``, not the nearest.
+    is the candidate with the smallest ``first_seq``, not the nearest, so only
+    the first-seen ship of each pixel takes part.
     """
     cell = 2 * radius + 1
-    ships = live.select("ShipMMSI", F.col("x").alias("sx"), F.col("y").alias("sy"), "first_seq") \
+    ships = live.groupBy(F.col("x").alias("sx"), F.col("y").alias("sy")).agg(
+        F.min_by("ShipMMSI", "first_seq").alias("ShipMMSI"), F.min("first_seq").alias("first_seq")) \
         .withColumn("_cx", F.floor(F.col("sx") / cell)).withColumn("_cy", F.floor(F.col("sy") / cell))
     pr = (probes.select("probe_id", "x", "y")
           .withColumn("_cx", F.explode(cells_touched(F.col("x"), radius, cell)))
@@ -161,32 +164,23 @@ def hit_test(probes: DataFrame, live: DataFrame, radius: int = 5) -> DataFrame:
 
 
 def position_intervals(positions: DataFrame, width: int = 1280, height: int = 720) -> DataFrame:
-    """Each plottable fix with the arrival-time interval during which it is its ship's map position.
+    """When each ship stood on which pixel of the map, by arrival time.
 
-    A fix holds from its broker time until the next fix of the same ship (by
-    seq) arrives; the last fix of a ship never ends (``valid_to`` null).
+    A ship stays on a pixel until a fix on another one arrives; ``valid_to`` of the last pixel is null.
     """
-    from shipwake.operators.tracks import link_previous
-
-    linked = link_previous(positions, "ShipMMSI", ["seq"], F.floor(F.col("seq") / F.lit(1 << 20)),
-                           ["seq", "broker_time", "Latitude", "Longitude"])
-    closed = linked.filter(F.col("prev_seq").isNotNull()).select(
-        "ShipMMSI", F.col("prev_seq").alias("seq"), F.col("prev_Latitude").alias("Latitude"),
-        F.col("prev_Longitude").alias("Longitude"), F.col("prev_broker_time").alias("valid_from"),
-        F.col("broker_time").alias("valid_to"))
-    last = positions.groupBy("ShipMMSI").agg(
-        F.max("seq").alias("seq"), F.max_by("Latitude", "seq").alias("Latitude"),
-        F.max_by("Longitude", "seq").alias("Longitude"), F.max_by("broker_time", "seq").alias("valid_from")) \
-        .withColumn("valid_to", F.lit(None).cast("timestamp"))
-    intervals = closed.unionByName(last).filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    firsts = positions.groupBy("ShipMMSI").agg(F.min("seq").alias("first_seq"))
-    return project_to_pixels(intervals.join(firsts, "ShipMMSI"), width, height)
+    parts = pieces(project_to_pixels(positions, width, height), "ShipMMSI", ["seq"], F.floor(F.col("seq") / F.lit(1 << 20)), ["x", "y"],
+                   [F.min("broker_time").alias("valid_from"), F.min("seq").alias("seq")])
+    held = number_runs(parts, "ShipMMSI", ["x", "y"]).groupBy("ShipMMSI", "run", "x", "y").agg(
+        F.min("valid_from").alias("valid_from"), F.min("seq").alias("seq"))
+    ship = Window.partitionBy("ShipMMSI")
+    return held.select("ShipMMSI", "x", "y", "valid_from", F.lead("valid_from").over(ship.orderBy("run")).alias("valid_to"),
+                       F.min("seq").over(ship).alias("first_seq")).filter("valid_to IS NULL OR valid_to > valid_from")
 
 
 def hit_test_as_of(probes: DataFrame, positions: DataFrame, radius: int = 5, bucket_seconds: int = 3600) -> DataFrame:
     """Hit test against the live map as it stood at each click's time.
 
-    A fix holds from its arrival until its ship's next fix arrives.  Closed
+    A ship holds a pixel until it is heard on another one.  Closed
     holds meet clicks on (pixel cell, time bucket): a hold is exploded into
     the time buckets it spans, a click into the up to four cells its square
     touches.  Each ship's last hold never closes; there is one per ship, so

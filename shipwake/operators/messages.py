@@ -79,7 +79,7 @@ def metadata(feed: DataFrame) -> DataFrame:
     return readable_messages(feed, {
         "message_type": J.message_type(),
         "MMSI": J.mmsi("int"),
-        "MMSI_String": J.meta("MMSI_String", "string"),
+        "MMSI_String": J.meta_as_written("MMSI_String"),
         "ShipName": J.meta("ShipName", "string"),
         "latitude": J.meta("latitude", "double"),
         "longitude": J.meta("longitude", "double"),

@@ -66,9 +66,10 @@ def _leg_pieces(fixes: DataFrame) -> DataFrame:
     """Successive legs of an hour with the same destination, apart from legs at rest; ``lying`` marks those of a stay."""
     legs = fixes.filter("last IS NOT NULL").withColumns({
         "still": (F.col("Sog") < STILL_KNOTS) & (F.col("last.Sog") < STILL_KNOTS),
+        "seconds": seconds_between(F.col("event_time"), F.col("last.event_time")),
         "km": haversine_km(F.col("last.Latitude"), F.col("last.Longitude"), F.col("Latitude"), F.col("Longitude"))})
     parts = pieces(legs, "ShipMMSI", ORDER, by_hour(), ["still", "destination"], [
-        F.min(F.struct("last.event_time", "last.seq")).alias("from"), F.max(F.struct(*ORDER)).alias("to"), F.sum("km").alias("km")])
+        F.min(F.struct("last.event_time", "last.seq")).alias("from"), F.max(F.struct(*ORDER)).alias("to"), F.sum("km").alias("km"), F.sum("seconds").alias("seconds")])
     rest = Window.partitionBy("ShipMMSI", "rest")
     lasting = seconds_between(F.max("to.event_time").over(rest), F.min("from.event_time").over(rest))
     return number_runs(parts, "ShipMMSI", ["still"], "rest").withColumn("lying", F.col("still") & (lasting >= STAY_SECONDS))
@@ -151,3 +152,39 @@ def port_flows(trip_rows: DataFrame) -> DataFrame:
     ships = trip_rows.select(*pair, "ShipMMSI").distinct().groupBy(*pair).agg(F.count(F.lit(1)).alias("n_ships"))
     return totals.join(ships, pair).join(exact_median(trip_rows, pair, "hours", 0.1, "median_hours"), pair).select(
         *pair, "n_trips", "n_ships", "median_hours", "mean_km")
+
+
+def congestion(port_stays: DataFrame) -> DataFrame:
+    """Hour by hour, how many ships arrive at and leave each port, and how many lie there at once.
+
+    Each stay is put in the hours that it touches, so a port's busy years don't meet in one task.
+    """
+    next_hour = F.col("hour") + F.expr("INTERVAL 1 HOUR")
+    hourly = port_stays.withColumn("hour", F.explode(F.sequence(
+        F.date_trunc("hour", "arrived"), F.date_trunc("hour", "left_at"), F.expr("INTERVAL 1 HOUR")))).withColumns({
+            "begins": F.col("arrived") >= F.col("hour"), "ends": F.col("left_at") < next_hour,
+            "since": F.greatest("arrived", "hour"), "until": F.least("left_at", next_hour)})
+    keys = ["port_id", "hour"]
+    totals = hourly.groupBy(*keys).agg(
+        F.sum(F.col("begins").cast("long")).alias("arrivals"), F.sum(F.col("ends").cast("long")).alias("departures"),
+        (F.sum(seconds_between(F.col("until"), F.col("since"))) / 3600).alias("ship_hours"))
+    # A ship that leaves the moment another one arrives still lies there with it.
+    change = F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(0).alias("left"), F.lit(1).alias("by")),
+                               F.struct(F.col("until").alias("at"), F.lit(1).alias("left"), F.lit(-1).alias("by"))))
+    moments = Window.partitionBy(*keys).orderBy("at", "left").rowsBetween(Window.unboundedPreceding, 0)
+    most = hourly.select(*keys, change.alias("c")).select(*keys, "c.*").withColumn("lying", F.sum("by").over(moments)) \
+        .groupBy(*keys).agg(F.max("lying").alias("most_at_once"))
+    return totals.join(most, keys).select(*keys, "arrivals", "departures", "most_at_once", "ship_hours")
+
+
+def fleet_activity(fixes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Time in port and at sea per day and ship category, with subtotals named ``all``; ``categories`` has ShipMMSI and category."""
+    hours = lambda lying: F.coalesce(F.sum(F.when(F.col("lying") == lying, F.col("seconds"))), F.lit(0.0)) / 3600
+    per_ship = _leg_pieces(fixes).groupBy("ShipMMSI", F.date_format("_bucket", "yyyy-MM-dd").alias("day")).agg(
+        hours(True).alias("port_hours"), hours(False).alias("sea_hours"),
+        F.coalesce(F.sum(F.when(~F.col("lying"), F.col("km"))), F.lit(0.0)).alias("sea_km"))
+    known = per_ship.join(categories, "ShipMMSI", "left").withColumn("category", F.coalesce("category", F.lit("unknown")))
+    return known.cube("day", "category").agg(
+        F.count_distinct("ShipMMSI").alias("n_ships"), *[F.sum(c).alias(c) for c in ("port_hours", "sea_hours", "sea_km")]).select(
+        F.coalesce("day", F.lit("all")).alias("day"), F.coalesce("category", F.lit("all")).alias("category"),
+        "n_ships", "port_hours", "sea_hours", "sea_km")

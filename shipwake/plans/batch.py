@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.functions import json as J
-from shipwake.operators import audit, density, history, identity, live, messages, registry, tracks
-from shipwake.session import scratch_dir
+from shipwake.functions.geo import valid_coordinates
+from shipwake.operators import audit, density, history, identity, live, messages, parts, registry, tracks
+from shipwake.session import materialize, scratch_dir
 from shipwake.sources import tables as T
 from shipwake.streaming import jobs
 from shipwake.streaming.tables import EpochTable
@@ -181,6 +182,19 @@ def split_map_tiles(spark: SparkSession, data_dir: str, store: str | None = None
     return stored.select(columns)
 
 
+def balanced_map_parts(spark: SparkSession, data_dir: str, store: str | None = None, n_parts: int = 4) -> DataFrame:
+    """Cut the map into 4, 6 and 8 parts of about equal load; returns their bounds and numbers of positions.
+
+    The positions are written to one folder per part of the ``n_parts`` cut, in the folder ``store``.
+    """
+    positions = materialize(messages.position_records(_feed(spark, data_dir), keep=("seq",)).filter(
+        valid_coordinates(F.col("Latitude"), F.col("Longitude"))))
+    cuts = {n: parts.balanced_parts(positions, n) for n in (4, 6, 8)}
+    folder = f"{store or scratch_dir(spark, 'parts')}/positions_by_part{n_parts}"
+    positions.withColumn("part", parts.part_of(cuts[n_parts])).write.partitionBy("part").parquet(folder)
+    return parts.count_by_part(positions, cuts)
+
+
 def live_ships_per_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live ships per tile, all 18 tiles listed."""
     return live.ships_per_tile(live_ship_map(spark, data_dir))
@@ -232,8 +246,7 @@ def register_ships(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.register_ships(registry.ship_records(_feed(spark, data_dir)))
 
 
-def _insert_ships(spark: SparkSession, data_dir: str, store: str | None,
-                  refused: Callable[[DataFrame, registry.ShipsLoad], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _insert_ships(spark: SparkSession, data_dir: str, store: str | None) -> tuple[DataFrame, DataFrame]:
     """Insert the ships of new feed batches into the table in ``store``; returns it and the quarantine.
 
     A new table starts from the register.  The quarantine is written first,
@@ -247,7 +260,7 @@ def _insert_ships(spark: SparkSession, data_dir: str, store: str | None,
     if newest is not None or not started:
         load = registry.load_ships(feed, ships.read() if started else _register(spark, data_dir))
         epoch = -1 if newest is None else newest
-        quarantine.write(refused(feed, load), epoch)
+        quarantine.write(registry.registry_quarantine(feed, load), epoch)
         ships.write(load.inserted if started else load.table, epoch)
     return ships.read(), quarantine.read(among=ships.epochs())
 
@@ -257,7 +270,7 @@ def load_ships_table(spark: SparkSession, data_dir: str, store: str | None = Non
 
     Without ``store``, the folder of both tables, they are new ones in the checkpoint folder.
     """
-    return _insert_ships(spark, data_dir, store, lambda _, load: load.quarantine())[0]
+    return _insert_ships(spark, data_dir, store)[0]
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +279,7 @@ def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the ships table, and quarantine every static message dropped on the way; returns the quarantine."""
-    return _insert_ships(spark, data_dir, store, registry.registry_quarantine)[1]
+    return _insert_ships(spark, data_dir, store)[1]
 
 
 def _position_records_with_time(feed: DataFrame) -> DataFrame:
@@ -586,9 +599,14 @@ def port_calls(spark: SparkSession, data_dir: str, min_minutes: float = 30.0) ->
 # feed, so it can be inspected and timed apart from the jobs that chain it.
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its value as text (no validation) next to its seq."""
-    return T.read_feed(spark, data_dir).select("seq", "batch_id", J.message_text(F.col("msg_value")).alias("message")) \
-        .distinct()
+    """Every record with its value as text (no validation) next to its seq.
+
+    Only the numbers of records that came twice are compared, not their texts.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
+    records = T.read_feed(spark, data_dir).select("seq", "batch_id", J.message_text(F.col("msg_value")).alias("message"), place)
+    twice = records.groupBy("seq").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return records.join(twice, "seq", "left").filter("_first IS NULL OR _place = _first").select("seq", "batch_id", "message")
 
 
 def parse_ship_static(spark: SparkSession, data_dir: str) -> DataFrame:

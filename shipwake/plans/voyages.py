@@ -7,9 +7,12 @@ message topic like ``ais_feed``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shipwake.functions.category import ship_category
 from shipwake.learning import departures
 from shipwake.operators import encounters, ports, tracks
+from shipwake.operators.density import ship_types
 from shipwake.session import materialize
 from shipwake.sources import tables as T
 
@@ -34,6 +37,18 @@ def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.port_flows(materialize(ports.trips(fixes, ports.with_ports(ports.stays(fixes)))))
 
 
+def port_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each port is, hour by hour."""
+    return ports.congestion(ports.with_ports(ports.stays(ports.sailing_fixes(_feed(spark, data_dir)))))
+
+
+def fleet_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each kind of ship sails and lies in port per day, with subtotals."""
+    feed = _feed(spark, data_dir)
+    categories = ship_types(feed).select(F.col("MMSI").alias("ShipMMSI"), ship_category(F.col("type_code")).alias("category"))
+    return ports.fleet_activity(ports.sailing_fixes(feed), categories)
+
+
 def encounter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """When two ships were within 500 m of each other, and how close they came."""
     return encounters.encounters(tracks.fixes(_feed(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""The raw topic on Kafka: reading it, publishing to it, and arrival order.
+"""The raw topic on Kafka: reading it and publishing to it.
 
 These need the ``spark-sql-kafka`` package on the classpath.  Offline, the
 same columns come from :mod:`shipwake.sources.replay`.
@@ -9,12 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwake.operators.ranking import global_row_number
-
 
 def raw_stream_source(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "latest", min_partitions: int | None = None) -> DataFrame:
-    """Subscribe to the raw topic; columns follow the stored feed (msg_key, msg_value, broker_time, ...)."""
+    """Subscribe to the raw topic, for :func:`shipwake.streaming.jobs.ingest_topic` to number and store."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
@@ -36,19 +34,6 @@ def replay_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
             .load())
 
 
-def assign_arrival_order(batch: DataFrame, batch_id: int, previous_last_seq: int) -> DataFrame:
-    """Give a micro-batch read from Kafka its ``seq`` and ``batch_id``.
-
-    Records are ranked by (broker time, partition, offset) after the last seq
-    of the previous batch.  The rank is taken over one micro-batch, whose
-    size the trigger bounds, without sorting it in one task.
-    """
-    ranked = global_row_number(batch, F.unix_micros(F.col("broker_time")),
-                               [F.col("kafka_partition").asc(), F.col("kafka_offset").asc()], rank_col="_arrival")
-    return (ranked.withColumn("seq", F.lit(previous_last_seq) + F.col("_arrival")).drop("_arrival")
-            .withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-
 def publish_by_type(messages: DataFrame) -> DataFrame:
     """Key each message by its type tag, ready for a Kafka sink (key, value as binary)."""
     return messages.select(F.col("message_type").cast("binary").alias("key"), F.col("msg_value").alias("value"))

@@ -144,8 +144,7 @@ class FeedTables:
         added = self.positions.read(among=[epoch]).count()
         new = progress.asDict() | {"last_id": progress.last_id + added, "n_rows": progress.n_rows + added}
         if deleted := history.rows_to_delete(new["n_rows"], self.cap, self.chunk):
-            oldest = history.oldest_positions(self.history_table(progress, before=epoch + 1), deleted)
-            new["cut_age"], new["cut_id"] = oldest.agg(F.max(F.struct(history.age(), "id"))).first()[0]
+            new["cut_age"], new["cut_id"] = history.oldest_end(self.history_table(progress, before=epoch + 1), deleted)
             new["n_rows"] -= deleted
         return Row(**new)
 

@@ -133,3 +133,10 @@ def test_feed_quality_counts_per_batch(spark):
     got = {r.batch_id: (r.n_rows, r.n_records, r.n_replayed, r.n_malformed, r.n_readable, r.n_bad_time, r.n_late)
            for r in audit.feed_quality_by_batch(feed).collect()}
     assert got == {0: (2, 2, 0, 0, 2, 1, 0), 1: (4, 2, 2, 1, 1, 0, 1)}
+
+
+def test_identity_text_keeps_its_digits(spark):
+    values = ["257990001.0", "1e3", "3000000000", '"0012"', "true", "null", '"a\\"b"', "12.50"]
+    rows = [(i, f'{{"MessageType": "T", "Message": {{}}, "MetaData": {{"MMSI": 5, "MMSI_String": {v}}}}}'.encode()) for i, v in enumerate(values)]
+    got = {r.seq: r.MMSI_String for r in messages.metadata(spark.createDataFrame(rows, "seq long, msg_value binary")).collect()}
+    assert [got[i] for i in (0, 1, 2, 3, 5, 6, 7)] == ["257990001.0", "1e3", "3000000000", "0012", None, 'a"b', "12.50"]

@@ -35,16 +35,3 @@ def test_publish_by_type_keys_messages(spark):
     msgs = spark.createDataFrame([("PositionReport", b"{}")], "message_type string, msg_value binary")
     (row,) = publish_by_type(msgs).collect()
     assert bytes(row.key) == b"PositionReport" and bytes(row.value) == b"{}"
-
-
-def test_arrival_order_continues_after_the_previous_batch(spark):
-    import datetime as dt
-
-    from shipwake.sources.kafka import assign_arrival_order
-
-    t = dt.datetime(2026, 3, 2)
-    rows = [(1, 5, t + dt.timedelta(seconds=2)), (0, 9, t), (2, 1, t), (0, 3, t)]
-    batch = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, broker_time timestamp")
-    got = [(r.kafka_partition, r.kafka_offset, r.seq, r.batch_id)
-           for r in assign_arrival_order(batch, 7, 100).orderBy("seq").collect()]
-    assert got == [(0, 3, 101, 7), (0, 9, 102, 7), (2, 1, 103, 7), (1, 5, 104, 7)]

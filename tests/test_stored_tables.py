@@ -22,7 +22,9 @@ def rows(df):
 def first_batches(spark, odd_dir, tmp_path_factory):
     """The tables with the first three batches of the feed."""
     folder = tmp_path_factory.mktemp("first") / "tables"
-    shutil.copytree(odd_dir, folder, ignore=shutil.ignore_patterns("ais_feed*"))
+    folder.mkdir()
+    for name in ("ship_register", "stored_positions", "watch_boxes"):
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", folder / f"{name}.parquet")
     spark.read.parquet(f"{odd_dir}/ais_feed.parquet").filter("batch_id < 3").write.parquet(f"{folder}/ais_feed.parquet")
     return str(folder)
 
@@ -37,6 +39,12 @@ def test_loads_add_only_new_batches(spark, odd_dir, first_batches, tmp_path, job
     assert whole == rows(job(spark, odd_dir, store)) == rows(job(spark, first_batches, store))
 
 
+def test_quarantine_is_whole_whichever_job_loads_first(spark, odd_dir, tmp_path):
+    store = str(tmp_path)
+    batch.load_ships_table(spark, odd_dir, store)
+    assert rows(batch.registry_quarantine(spark, odd_dir, store)) == rows(batch.registry_quarantine(spark, odd_dir))
+
+
 def test_refused_rows_are_stored_beside_the_tables(spark, odd_dir, tmp_path):
     store = str(tmp_path)
     batch.load_positions_table(spark, odd_dir, store)

@@ -84,12 +84,10 @@ def test_load_ships_table_and_conflicts(spark, tables):
 
 
 @pytest.mark.parametrize("cap,chunk", [(250_000, 10_000), (600, 50)])
-def test_load_positions_table(spark, tables, cap, chunk, monkeypatch):
+def test_load_positions_table(spark, tables, cap, chunk):
     d, feed, register, stored = tables
-    monkeypatch.setattr(B, "CAP", cap)
-    monkeypatch.setattr(B, "CHUNK", chunk)
     want = {(h["id"],): h for h in M.load_positions(feed, register, stored, cap, chunk)}
-    check(B.load_positions_table(spark, d).collect(), want, ["id"], ["ShipMMSI", "Latitude", "Longitude", "timestamp"])
+    check(B.load_positions_table(spark, d, cap=cap, chunk=chunk).collect(), want, ["id"], ["ShipMMSI", "Latitude", "Longitude", "timestamp"])
 
 
 def test_trajectories(spark, tables):

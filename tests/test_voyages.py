@@ -38,6 +38,16 @@ def test_port_flows(spark, feed):
           ["n_trips", "n_ships", "median_hours", "mean_km"])
 
 
+def test_port_congestion(spark, feed):
+    check(voyages.port_congestion(spark, feed[0]).collect(), V.congestion(feed[1]), ["port_id", "hour"],
+          ["arrivals", "departures", "most_at_once", "ship_hours"])
+
+
+def test_fleet_activity_report(spark, feed):
+    check(voyages.fleet_activity_report(spark, feed[0]).collect(), V.fleet_activity(feed[1]), ["day", "category"],
+          ["n_ships", "port_hours", "sea_hours", "sea_km"])
+
+
 def test_encounters(spark, feed):
     check(voyages.encounter_pairs(spark, feed[0]).collect(), V.encounters(feed[1]), ["mmsi_a", "mmsi_b", "start_time"],
           ["end_time", "min_distance_km"])

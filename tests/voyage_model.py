@@ -200,3 +200,44 @@ def map_tracks(rows):
             out[ship, step]["left_at"] = f["event_time"]
             out[ship, step]["n_fixes"] += 1
     return out
+
+
+def congestion(rows):
+    label, lying = port_of_stays(rows), defaultdict(list)
+    for f in by_ship(rows).values():
+        for a, b in stays(f):
+            hour = f[a]["t"].replace(minute=0, second=0, microsecond=0)
+            while hour <= f[b]["t"]:
+                lying[label[f[a]["seq"]], hour.replace(tzinfo=None)].append((f[a]["t"], f[b]["t"], hour))
+                hour += HOUR
+    out = {}
+    for key, there in lying.items():
+        hour = there[0][2]
+        moments = [max(a, hour) for a, _, _ in there]
+        out[key] = dict(arrivals=sum(a >= hour for a, _, _ in there), departures=sum(b < hour + HOUR for _, b, _ in there),
+                        most_at_once=max(sum(a <= t <= b for a, b, _ in there) for t in moments),
+                        ship_hours=sum((min(b, hour + HOUR) - max(a, hour)) / HOUR for a, b, _ in there))
+    return out
+
+
+def category(code):
+    named = {30: "fishing", 31: "tug", 32: "tug", 52: "tug", 36: "yacht", 37: "yacht"}
+    return "unknown" if code is None else named.get(code) or {6: "passenger", 7: "cargo", 8: "tanker"}.get(code // 10, "other")
+
+
+def fleet_activity(rows):
+    codes, out = {}, defaultdict(lambda: dict(ships=set(), port_hours=0.0, sea_hours=0.0, sea_km=0.0))
+    for r, m in M.readable(rows):
+        code = M.as_int(M.body(m, m["MessageType"], "Type")) if m["MessageType"] in ("ShipStaticData", "ExtendedClassBPositionReport") else None
+        if code is not None:
+            codes[M.as_int(M.meta(m, "MMSI"))] = code
+    for ship, f in by_ship(rows).items():
+        inside = {i for a, b in stays(f) for i in range(a + 1, b + 1)}
+        for i in range(1, len(f)):
+            for day in (f[i]["t"].strftime("%Y-%m-%d"), "all"):
+                for kind in (category(codes.get(ship)), "all"):
+                    cell = out[day, kind]
+                    cell["ships"].add(ship)
+                    cell["port_hours" if i in inside else "sea_hours"] += (f[i]["t"] - f[i - 1]["t"]) / HOUR
+                    cell["sea_km"] += 0 if i in inside else km(f[i - 1], f[i])
+    return {k: v | dict(n_ships=len(v["ships"])) for k, v in out.items()}
