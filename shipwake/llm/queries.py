@@ -21,7 +21,7 @@ from shipwake.llm.passages import remove_repeated_passages
 from shipwake.llm.phrases import remove_earlier_strings
 from shipwake.llm.quality import score_quality
 from shipwake.llm.repetition import judge_repetition
-from shipwake.llm.secrets import scan_files
+from shipwake.llm.secrets import RULES, scan_files
 from shipwake.llm.simhash import near_duplicate_groups
 from shipwake.llm.topk import top_inner_products
 from shipwake.llm.whitening import whiten
@@ -130,10 +130,9 @@ def leaked_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None
     ``ledger`` keeps what was scanned for the next run; without it, everything is scanned.
     """
     found = scan_files(_table(spark, data_dir, "documents"), ledger or scratch_dir(spark, "secrets"), "doc_id")
-    spans = F.transform("secrets", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-    plain = F.transform(F.filter("secrets", lambda x: x["kind"].isin("assign", "access", "hex")),
-                        lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-    counts = [F.size(F.filter("secrets", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(F.array_join(plain, ","), 256).alias("base_sha256"),
-                        F.array_join(spans, ",").alias("spans"))
+    spans = lambda kinds: F.array_join(F.transform(F.filter("secrets", lambda x: x["kind"].isin(kinds)),
+                                                   lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = ["assign", "access", "hex"]
+    return found.select("doc_id", *map(number, base), F.sha2(spans(base), 256).alias("base_sha256"),
+                        spans([rule.kind for rule in RULES]).alias("spans"))
