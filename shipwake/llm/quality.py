@@ -2,8 +2,9 @@
 
 One classifier sees the text (its words and its style), the other the page's
 metadata.  Each is trained on labelled rows and calibrated on others that it
-has not seen.  Over some rounds each labels all the unlabelled documents that it
-is sure of.  Spark counts how often each feature of the other view occurs among
+has not seen.  Over some rounds each labels all the documents that it is sure
+of.  (Labelled ones among them are few, and leaving them out would move all texts
+between machines.)  Spark counts how often each feature of the other view occurs among
 them, and the other view learns from these counts, so what is gathered depends on the
 number of features and not on that of documents.  The score of a document adds
 what both calibrated views say of it.
@@ -148,12 +149,12 @@ def _take(view: tuple[np.ndarray, np.ndarray], some: np.ndarray) -> tuple[np.nda
     return features[at], n
 
 
-def _teach(unlabelled: DataFrame, models: list[View], features_of, sure: float) -> None:
+def _teach(docs: DataFrame, models: list[View], features_of, sure: float) -> None:
     """Let each view learn from the documents of which another view is sure.
 
     Only features whose share differs between documents called good and bad beyond chance reach the driver.
     """
-    shared, limit = unlabelled.sparkSession.sparkContext.broadcast(models), np.log(sure / (1 - sure))
+    shared, limit = docs.sparkSession.sparkContext.broadcast(models), np.log(sure / (1 - sure))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The cell after the last feature counts documents.
@@ -173,7 +174,7 @@ def _teach(unlabelled: DataFrame, models: list[View], features_of, sure: float)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), view, np.int32)), pa.array(some), pa.array(bad[some]),
                                               pa.array(good[some])], ["view", "feature", "bad", "good"])
 
-    counts = materialize(unlabelled.mapInArrow(count, "view int, feature long, bad long, good long")
+    counts = materialize(docs.mapInArrow(count, "view int, feature long, bad long, good long")
                          .groupBy("view", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     for view, _, all_bad, all_good in counts.filter(F.col("feature") == FEATURES).collect():
         models[view].taught[:] = 0
@@ -195,7 +196,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, rounds
     ids; a document is good if it is of quality and not toxic.  The classifiers
     are trained on at most ``sample`` labelled documents, chosen by a hash of
     their ids, every fifth of them for calibration.  In each of ``rounds`` a
-    view then labels all unlabelled documents that it gives a probability of
+    view then labels all documents that it gives a probability of
     ``sure`` or more, either way, and the other learns from them.  All documents
     are scored, over their whole texts.  Adds ``text_score`` and ``metadata_score`` (calibrated
     probabilities), ``score`` and ``kept`` (a score of one half or more), in
@@ -230,10 +231,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, rounds
         held = np.arange(0, len(truth), 5)
         used = np.delete(np.arange(len(truth)), held)
         base = float(np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1)))
-        unlabelled = read.join(good, id_column, "left_anti")
         for turn in range(rounds + 1):
             if turn:
-                _teach(unlabelled, models, features_of, sure)
+                _teach(read, models, features_of, sure)
             for model, view in zip(models, views):
                 if not turn:
                     model.fit(*_take(view, used), truth[used])
