@@ -210,3 +210,17 @@ def hit_test_as_of(probes: DataFrame, positions: DataFrame, radius: int = 5, buc
     pairs = closed_pairs.select(*cols).unionByName(open_pairs.select(*cols))
     return pairs.groupBy("probe_id").agg(F.min_by("ShipMMSI", "first_seq").alias("ShipMMSI"),
                                          F.first("clicked_at").alias("clicked_at"))
+
+
+def box_crossings(fixes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Where ships enter and leave boxes, from one fix to the next.
+
+    ``fixes`` has seq, ShipMMSI, event_time and a position, and the position before as
+    ``last`` (null: none).  A ship that is first heard inside a box enters it.
+    """
+    points = {"now": fixes.select("seq", "Latitude", "Longitude"),
+              "before": fixes.filter("last IS NOT NULL").select("seq", "last.Latitude", "last.Longitude")}
+    now, before = (match_boxes(p, boxes).select("seq", "box_id", F.lit(True).alias(name)) for name, p in points.items())
+    changed = now.join(before, ["seq", "box_id"], "full").filter("now IS NULL OR before IS NULL")
+    return changed.join(fixes.select("seq", "ShipMMSI", "event_time"), "seq").select(
+        "seq", "box_id", "ShipMMSI", "event_time", F.when(F.col("now"), "enter").otherwise("leave").alias("alert"))

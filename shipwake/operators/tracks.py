@@ -28,14 +28,17 @@ def link_previous(df: DataFrame, key: str, order: list[str], bucket: Column, car
     return linked.select(*df.columns, *[F.col(f"_last.{c}").alias(f"prev_{c}") for c in carry])
 
 
-def fixes(feed: DataFrame) -> DataFrame:
-    """Fixes with a usable MetaData position and a parseable event time, one per seq."""
-    msgs = readable_messages(feed, {
+def fixes(feed: DataFrame, message_type: str | None = None) -> DataFrame:
+    """Fixes with a usable MetaData position and a parseable event time, one per seq; of one message type if given."""
+    kind = {"message_type": J.message_type()} if message_type else {}
+    msgs = readable_messages(feed, kind | {
         "ShipMMSI": J.mmsi("int").cast("bigint"),
         "Latitude": J.meta("latitude", "double"),
         "Longitude": J.meta("longitude", "double"),
         "event_time": parse_event_time(J.meta("time_utc", "string")),
     })
+    if message_type:
+        msgs = route_message_type(msgs, message_type).drop("message_type")
     return msgs.filter(F.col("ShipMMSI").isNotNull() & F.col("event_time").isNotNull()
                        & valid_coordinates(F.col("Latitude"), F.col("Longitude")))
 

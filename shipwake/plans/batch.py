@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shipwake.functions import json as J
 from shipwake.functions.geo import valid_coordinates
-from shipwake.operators import audit, density, history, identity, live, messages, parts, registry, tracks
+from shipwake.operators import audit, density, history, hulls, identity, live, messages, parts, registry, tracks
 from shipwake.session import materialize, scratch_dir
 from shipwake.sources import tables as T
 from shipwake.streaming import jobs
@@ -421,6 +421,12 @@ def trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.legs(tracks.fixes(_feed(spark, data_dir)), by_event_time=True)
 
 
+def separate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position report's fix with the track it belongs to, one track per hull behind a shared MMSI."""
+    reports = tracks.fixes(_feed(spark, data_dir), messages.POSITION_REPORT)
+    return hulls.separate_tracks(live.plottable(reports))
+
+
 def map_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ship's path on the live map, pixel by pixel."""
     return tracks.map_tracks(tracks.fixes(_feed(spark, data_dir)))

@@ -14,7 +14,7 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -416,6 +416,47 @@ def trajectory_legs(stream: DataFrame, out_path: str, checkpoint: str,
                   checkpoint, trigger_seconds)
 
 
+# ------------------------------------------------------------------ box alerts
+
+ALERTS_SCHEMA = "seq bigint, box_id bigint, ShipMMSI bigint, event_time timestamp, alert string"
+LAST_SEEN_SCHEMA = "ShipMMSI bigint, seq bigint, event_time timestamp, Latitude double, Longitude double"
+
+
+def box_alerts(stream: DataFrame, boxes: DataFrame, root: str, checkpoint: str,
+               trigger_seconds: float | None = None) -> StreamingQuery:
+    """Alert once whenever a ship enters or leaves a box, in the order in which its fixes arrive.
+
+    Each ship's newest fix is kept for the next trigger.  Fixes older than an
+    earlier one of their ship are late and left out.  A ship's fixes of one
+    micro-batch, whose size the trigger bounds, are put in order together.
+    """
+    alerts = EpochTable(stream.sparkSession, f"{root}/alerts", ALERTS_SCHEMA)
+    seen = EpochTable(stream.sparkSession, f"{root}/last_seen", LAST_SEEN_SCHEMA)
+    columns = stored_columns(LAST_SEEN_SCHEMA)
+
+    def process(batch_df: DataFrame, epoch: int) -> None:
+        fixes = live.plottable(density_window_fixes(batch_df)).select(*columns).dropDuplicates(["seq"])
+        known = seen.latest(before=epoch)
+        if known is not None:
+            fixes = fixes.join(known.select("ShipMMSI", F.col("seq").alias("_after")), "ShipMMSI", "left") \
+                .filter("_after IS NULL OR seq > _after").drop("_after").withColumn("new", F.lit(True)) \
+                .unionByName(known.withColumn("new", F.lit(False)))
+        else:
+            fixes = fixes.withColumn("new", F.lit(True))
+        order = Window.partitionBy("ShipMMSI").orderBy("seq")
+        newest = F.max("event_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        timely = fixes.withColumn("_newest", newest).filter("_newest IS NULL OR event_time >= _newest").drop("_newest")
+        linked = timely.withColumn("last", F.lag(F.struct("Latitude", "Longitude")).over(order)).persist()
+        try:
+            alerts.write(live.box_crossings(linked.filter("new"), boxes), epoch)
+            last = linked.groupBy("ShipMMSI").agg(F.max(F.struct(*columns[1:])).alias("fix"))
+            seen.write_version(last.select("ShipMMSI", "fix.*"), epoch)
+        finally:
+            linked.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, trigger_seconds)
+
+
 # ------------------------------------------------------------------ feed bridge
 
 PUBLISHED_SCHEMA = "seq bigint, key binary, value binary"
