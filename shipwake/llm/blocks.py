@@ -38,7 +38,7 @@ def deal_by_order(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     blocks = partitions_of(docs)
     known = docs.filter(F.col(id_column).isNotNull())
     steps = [i / blocks for i in range(1, blocks)]
-    bounds = np.unique(np.array(known.approxQuantile(id_column, steps, 0.25 / blocks) or [], np.float64))
+    bounds = np.unique(np.array(steps and known.approxQuantile(id_column, steps, 0.25 / blocks), np.float64))
 
     @F.pandas_udf("int")
     def block_of(order: pd.Series) -> pd.Series:

@@ -49,11 +49,9 @@ NOTICES = {
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted", "Licensed under the ISC License"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
-    "CC0-1.0": ["Licensed under CC0 1.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC0-1.0": ["Licensed under CC0 1.0 Universal"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Licensed under CC0 1.0 Universal"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License",
                   _CC_TEXT.format("Attribution")],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",

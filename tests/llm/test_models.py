@@ -84,10 +84,11 @@ def test_views_teach_each_other_about_unlabelled_documents(spark):
 
 def test_licence_notices(spark):
     texts = ["x " * 50 + "Licensed under the Apache License,\nVersion 2.0.", "released under THE mit license",
-             "the license under which it was released", None, "", "This work is licensed under the GNU General Public License, version 3."]
+             "the license under which it was released", None, "", "This work is licensed under the GNU General Public License, version 3.",
+             "All data is licensed under CC0 1.0.", "Licensed under the BSD 3-Clause License"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = sorted((r.doc_id, r.licence, r.word_index) for r in find_licences(docs).collect())
-    assert found == [(0, "Apache-2.0", 50), (1, "MIT", 0), (5, "GPL-3.0", 0)]
+    assert found == [(0, "Apache-2.0", 50), (1, "MIT", 0), (5, "GPL-3.0", 0), (6, "CC0-1.0", 3), (7, "BSD-3-Clause", 0)]
     assert find_licences(docs.limit(0)).collect() == []
 
 

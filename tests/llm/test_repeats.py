@@ -103,3 +103,15 @@ def test_repeated_sentences_fail_and_varied_texts_pass(spark):
 def test_no_documents(no_docs):
     for operator in (remove_repeated_passages, remove_earlier_strings, judge_repetition):
         assert operator(no_docs).collect() == []
+
+
+def test_one_partition_gives_the_same(spark, docs, monkeypatch):
+    some = docs.filter("doc_id < 60")
+    jobs = (remove_repeated_passages, remove_earlier_strings)
+    many = [sorted(map(str, job(some).collect())) for job in jobs]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert [sorted(map(str, job(some).collect())) for job in jobs] == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
