@@ -26,7 +26,7 @@ from shipwake.functions.timeparse import parse_event_time
 from shipwake.operators import audit, history, live, messages, registry
 from shipwake.operators.density import with_cells
 from shipwake.operators.ranking import number_rows
-from shipwake.streaming.tables import EpochTable
+from shipwake.streaming.tables import EpochTable, KeyedTable
 
 SHIPS_SCHEMA = ("ImoNumber bigint, MMSI bigint, ShipName string, MaximumStaticDraught double, Length double, "
                 "Width double, timestamp timestamp, source string, first_seq bigint")
@@ -238,27 +238,21 @@ def live_positions(stream: DataFrame, root: str, checkpoint: str,
     """Keep every ship's last plottable position current; ships never expire.
 
     The streaming aggregate runs in update mode: each trigger emits the ships
-    that changed, and the sink replaces their rows in a versioned live table.
+    that changed, and the sink writes only those.
     """
-    spark = stream.sparkSession
-    table = EpochTable(spark, f"{root}/live", LIVE_SCHEMA)
+    table = live_table(stream.sparkSession, root)
     positions = messages.raw_positions(stream, dedupe=False)
     latest = live.latest_positions(positions)
 
     def upsert(updates: DataFrame, epoch: int) -> None:
-        changed = live.project_to_pixels(updates).select(
-            "ShipMMSI", "Latitude", "Longitude", "x", "y", "first_seq", "last_seq")
-        previous = table.latest(before=epoch)
-        merged = changed if previous is None else \
-            previous.join(changed.select("ShipMMSI"), "ShipMMSI", "left_anti").unionByName(changed)
-        table.write_version(merged, epoch)
+        table.write(live.project_to_pixels(updates).select(*stored_columns(LIVE_SCHEMA)), epoch)
 
     return _start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_seconds)
 
 
-def read_live(spark, root: str) -> DataFrame:
-    latest = EpochTable(spark, f"{root}/live", LIVE_SCHEMA).latest()
-    return latest if latest is not None else spark.createDataFrame([], LIVE_SCHEMA)
+def live_table(spark, root: str) -> KeyedTable:
+    """The live map that :func:`live_positions` keeps under ``root``."""
+    return KeyedTable(spark, f"{root}/live", LIVE_SCHEMA, ["ShipMMSI"])
 
 
 # ------------------------------------------------------------------ windows
@@ -273,20 +267,34 @@ def density_window_fixes(stream: DataFrame) -> DataFrame:
                      & valid_coordinates(F.col("Latitude"), F.col("Longitude")))
 
 
-def density_windows(stream: DataFrame, out_path: str, checkpoint: str, window: str = "10 minutes",
+DENSITY_SCHEMA = "window_start timestamp, cell_lat int, cell_lon int, n_fixes bigint, n_ships bigint"
+COUNTS_SCHEMA = "window_start timestamp, message_type string, n_messages bigint"
+
+
+def window_table(spark, root: str, schema: str) -> KeyedTable:
+    """The windows that a windowed count keeps under ``root``, open ones as they stand."""
+    return KeyedTable(spark, f"{root}/windows", schema, [c for c in stored_columns(schema) if not c.startswith("n_")])
+
+
+def _count_windows(counts: DataFrame, schema: str, root: str, checkpoint: str, trigger_seconds: float | None) -> StreamingQuery:
+    """Write each window again whenever its count changes, until the watermark closes it."""
+    table = window_table(counts.sparkSession, root, schema)
+    rows = counts.withColumn("window_start", F.col("window.start")).select(*stored_columns(schema))
+    return _start_windowed(rows.writeStream.outputMode("update").foreachBatch(table.write), counts.sparkSession, checkpoint, trigger_seconds)
+
+
+def density_windows(stream: DataFrame, root: str, checkpoint: str, window: str = "10 minutes",
                     delay: str = "10 minutes", cell_deg: float = 1.0,
                     trigger_seconds: float | None = None) -> StreamingQuery:
-    """Fixes and distinct ships per cell per event-time window, each window emitted once when final."""
+    """Fixes and distinct ships per cell per event-time window; fixes of closed windows are dropped."""
     fx = with_cells(density_window_fixes(stream), cell_deg)
     agg = (fx.withWatermark("event_time", delay)
            .groupBy(F.window("event_time", window), "cell_lat", "cell_lon")
            .agg(F.count(F.lit(1)).alias("n_fixes"), F.size(F.collect_set("ShipMMSI")).cast("bigint").alias("n_ships")))
-    out = agg.select(F.col("window.start").alias("window_start"), "cell_lat", "cell_lon", "n_fixes", "n_ships")
-    return _start_windowed(out.writeStream.outputMode("append").format("parquet").option("path", out_path),
-                           stream.sparkSession, checkpoint, trigger_seconds)
+    return _count_windows(agg, DENSITY_SCHEMA, root, checkpoint, trigger_seconds)
 
 
-def message_windows(stream: DataFrame, out_path: str, checkpoint: str, window: str = "1 minute",
+def message_windows(stream: DataFrame, root: str, checkpoint: str, window: str = "1 minute",
                     delay: str = "5 minutes", trigger_seconds: float | None = None) -> StreamingQuery:
     """Messages per type per event-time window; late data past the watermark is dropped."""
     msgs = messages.readable_messages(stream, {
@@ -296,9 +304,7 @@ def message_windows(stream: DataFrame, out_path: str, checkpoint: str, window: s
     agg = (msgs.withWatermark("event_time", delay)
            .groupBy(F.window("event_time", window), "message_type")
            .agg(F.count(F.lit(1)).alias("n_messages")))
-    out = agg.select(F.col("window.start").alias("window_start"), "message_type", "n_messages")
-    return _start_windowed(out.writeStream.outputMode("append").format("parquet").option("path", out_path),
-                           stream.sparkSession, checkpoint, trigger_seconds)
+    return _count_windows(agg, COUNTS_SCHEMA, root, checkpoint, trigger_seconds)
 
 
 # ------------------------------------------------------------------ first sightings

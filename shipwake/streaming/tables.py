@@ -63,17 +63,24 @@ class EpochTable:
         while len(self._versions) > max(keep, 2):
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._versions.pop(0)), True)
 
-    def _load(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders).drop("epoch")
+    def _load(self, *folders: str, step_column: str | None = None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, epoch string").option("basePath", self.root).parquet(*folders)
+        step = F.regexp_extract("epoch", "^-?[0-9]+", 0).cast("long")
+        return (rows.withColumn(step_column, step) if step_column else rows).drop("epoch")
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def read(self, before: int | None = None, among: Sequence[int] | None = None) -> DataFrame:
-        """Union of the complete epochs (before ``before``, and only those in ``among`` if given)."""
+    def read(self, before: int | None = None, among: Sequence[int] | None = None, step_column: str | None = None) -> DataFrame:
+        """Union of the complete epochs (before ``before``, and only those in ``among`` if given).
+
+        ``step_column`` names a column for the epoch that wrote each row.
+        """
         paths = [folder for epoch, folder in self._folders().items()
                  if (before is None or epoch < before) and (among is None or epoch in among)]
-        return self._load(*paths) if paths else self._empty()
+        if paths:
+            return self._load(*paths, step_column=step_column)
+        return self._empty().withColumn(step_column, F.lit(None).cast("long")) if step_column else self._empty()
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (before ``before``), or None."""
@@ -89,3 +96,31 @@ class EpochTable:
         done = self.epochs()
         fresh = feed.filter(F.col("batch_id") > done[-1]) if done else feed
         return fresh, fresh.agg(F.max("batch_id")).first()[0]
+
+
+class KeyedTable:
+    """A table whose rows are replaced by key, step by step.
+
+    A step writes only the rows that changed.  Every ``merge_every`` steps the
+    whole table is written, so a reader merges few changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], merge_every: int = 20):
+        self.changes = EpochTable(spark, f"{root}/changes", schema)
+        self.whole = EpochTable(spark, f"{root}/whole", schema)
+        self.keys, self.merge_every = list(keys), merge_every
+
+    def write(self, changed: DataFrame, epoch: int) -> None:
+        self.changes.write(changed, epoch)
+        if epoch % self.merge_every == self.merge_every - 1:
+            self.whole.write_version(self.read(before=epoch + 1), epoch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest row of each key."""
+        merged = [e for e in self.whole.epochs() if before is None or e < before]
+        rows = self.whole.read(among=merged[-1:]).withColumn("_step", F.lit(-1).cast("long"))
+        later = [e for e in self.changes.epochs() if (not merged or e > merged[-1]) and (before is None or e < before)]
+        rows = rows.unionByName(self.changes.read(among=later, step_column="_step"))
+        values = [c for c in rows.columns if c not in (*self.keys, "_step")]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_step").alias("_row"))
+        return newest.select(*self.keys, "_row.*").select(*[c for c in rows.columns if c != "_step"])
