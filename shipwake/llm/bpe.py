@@ -24,6 +24,8 @@ from shipwake.llm.wordcache import ChunkEncoder, add_column
 #: Words whose ids a worker keeps, some 100 MB in all.
 REMEMBERED_WORDS = 1 << 18
 LONGEST_REMEMBERED = 40
+#: Marks that end a word and are words of their own.
+ENDS = frozenset(".,;:!?")
 
 
 class WordEncoder:
@@ -40,11 +42,8 @@ class WordEncoder:
         #: The vocabulary's own rules for folding text and finding words in it.
         rules = Tokenizer.from_str(vocabulary)
         self.fold, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self._remembered = lru_cache(maxsize=REMEMBERED_WORDS)(self.merge)
-
-    def known(self, word: str) -> list[int]:
-        """Ids of one word; words recur in other case and beside other punctuation, long ones seldom do."""
-        return self._remembered(word) if len(word) <= LONGEST_REMEMBERED else self.merge(word)
+        #: Words recur in other case and beside other punctuation.
+        self.known = lru_cache(maxsize=REMEMBERED_WORDS)(self.merge)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, whose bytes are given as the vocabulary's letters."""
@@ -76,13 +75,16 @@ class WordEncoder:
 
     def encode(self, chunk: str) -> list[int]:
         """Ids of a piece of text; special tokens in it keep their own ids."""
+        ids_of = self.known if len(chunk) <= LONGEST_REMEMBERED else self.merge
         if chunk.isascii() and chunk.isalpha():
-            return self.known(chunk.lower())
+            return ids_of(chunk.lower())
+        if chunk[-1] in ENDS and chunk.isascii() and chunk[:-1].isalpha():
+            return [*ids_of(chunk[:-1].lower()), *ids_of(chunk[-1])]
         for content, token in self.added.items():
             if content in chunk:
                 before, _, after = chunk.partition(content)
                 return [*self.encode(before), token, *self.encode(after)]
-        return [i for word, _ in self.split(self.fold(chunk)) for i in self.known(word)]
+        return [i for word, _ in self.split(self.fold(chunk)) for i in ids_of(word)]
 
 
 def read_vocabulary(path: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,7 +39,7 @@ class ChunkEncoder(dict):
         self.held = 0
 
     def __missing__(self, chunk: str) -> bytes:
-        packed = np.array(self._encode(chunk), "<u4").tobytes()
+        packed = array("I", self._encode(chunk)).tobytes()
         size = ENTRY_BYTES + sys.getsizeof(chunk) + sys.getsizeof(packed)
         if self.held + size > MOST_BYTES:
             self.clear()
