@@ -78,7 +78,7 @@ class WordEncoder:
         ids_of = self.known if len(chunk) <= LONGEST_REMEMBERED else self.merge
         if chunk.isascii() and chunk.isalpha():
             return ids_of(chunk.lower())
-        if chunk[-1] in ENDS and chunk.isascii() and chunk[:-1].isalpha():
+        if chunk[-1:] in ENDS and chunk.isascii() and chunk[:-1].isalpha():
             return [*ids_of(chunk[:-1].lower()), *ids_of(chunk[-1])]
         for content, token in self.added.items():
             if content in chunk:
