@@ -53,7 +53,8 @@ def stays(fixes: DataFrame) -> DataFrame:
     """
     slow = fixes.withColumn("slow", F.col("Sog") < STILL_KNOTS)
     parts = pieces(slow, "ShipMMSI", ORDER, by_hour(), ["slow"], [
-        F.min(F.struct(*ORDER, "Latitude", "Longitude", "destination")).alias("first"), F.max(F.struct(*ORDER, "destination", "ship_type")).alias("end")])
+        F.min(F.struct(*ORDER, "Latitude", "Longitude", "destination")).alias("first"),
+        F.max(F.struct(*ORDER, "destination", "ship_type")).alias("end")])
     runs = number_runs(parts, "ShipMMSI", ["slow"]).filter("slow").groupBy("ShipMMSI", "run").agg(
         F.min("first").alias("first"), F.max("end").alias("end"))
     return runs.filter(seconds_between(F.col("end.event_time"), F.col("first.event_time")) >= STAY_SECONDS).select(
@@ -69,7 +70,8 @@ def _leg_pieces(fixes: DataFrame) -> DataFrame:
         "seconds": seconds_between(F.col("event_time"), F.col("last.event_time")),
         "km": haversine_km(F.col("last.Latitude"), F.col("last.Longitude"), F.col("Latitude"), F.col("Longitude"))})
     parts = pieces(legs, "ShipMMSI", ORDER, by_hour(), ["still", "destination"], [
-        F.min(F.struct("last.event_time", "last.seq")).alias("from"), F.max(F.struct(*ORDER)).alias("to"), F.sum("km").alias("km"), F.sum("seconds").alias("seconds")])
+        F.min(F.struct("last.event_time", "last.seq")).alias("from"), F.max(F.struct(*ORDER)).alias("to"),
+        F.sum("km").alias("km"), F.sum("seconds").alias("seconds")])
     rest = Window.partitionBy("ShipMMSI", "rest")
     lasting = seconds_between(F.max("to.event_time").over(rest), F.min("from.event_time").over(rest))
     return number_runs(parts, "ShipMMSI", ["still"], "rest").withColumn("lying", F.col("still") & (lasting >= STAY_SECONDS))

@@ -17,7 +17,8 @@ def verify(rows, points):
         assert sorted(r.part for r in parts) == list(range(n))
         assert all(r.lat_min < r.lat_max and r.lon_min < r.lon_max for r in parts)
         assert sum((r.lat_max - r.lat_min) * (r.lon_max - r.lon_min) for r in parts) == pytest.approx(360 * 180)
-        inside = lambda r, la, lo: r.lat_min <= la and (la < r.lat_max or r.lat_max == 90 == la) and r.lon_min <= lo and (lo < r.lon_max or r.lon_max == 180 == lo)
+        within = lambda x, low, high, edge: low <= x and (x < high or x == high == edge)
+        inside = lambda r, la, lo: within(la, r.lat_min, r.lat_max, 90) and within(lo, r.lon_min, r.lon_max, 180)
         assert {r.part: r.n_positions for r in parts} == {r.part: sum(inside(r, *p) for p in points) for r in parts}
         assert sum(r.n_positions for r in parts) == len(points)
         shared = max([*Counter(la for la, _ in points).values(), *Counter(lo for _, lo in points).values()], default=0)
