@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shipwake.functions.category import ship_category
 from shipwake.learning import departures
-from shipwake.operators import encounters, ports, tracks
+from shipwake.operators import encounters, ports, routes, tracks
 from shipwake.operators.density import ship_types
 from shipwake.session import materialize
 from shipwake.sources import tables as T
@@ -37,6 +37,12 @@ def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.port_flows(materialize(ports.trips(fixes, ports.with_ports(ports.stays(fixes)))))
 
 
+def sea_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest way by sea between any two ports, over waters that ships sail."""
+    fixes = materialize(ports.sailing_fixes(_feed(spark, data_dir)))
+    return routes.sea_routes(fixes, ports.with_ports(ports.stays(fixes)))
+
+
 def port_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each port is, hour by hour."""
     return ports.congestion(ports.with_ports(ports.stays(ports.sailing_fixes(_feed(spark, data_dir)))))

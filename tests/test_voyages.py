@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import model as M
 import voyage_model as V
 from shipwake.operators.encounters import collision_risks
 from shipwake.operators.nearby import close_pairs, group_places
 from shipwake.operators.ports import exact_median
+from shipwake.operators.routes import distances_between, sea_cell
 from shipwake.plans import batch, voyages
 from test_tables import check
 
@@ -38,6 +41,36 @@ def test_port_flows(spark, feed):
           ["n_trips", "n_ships", "median_hours", "mean_km"])
 
 
+def test_sea_routes(spark, feed):
+    want = V.sea_routes(feed[1])
+    assert want
+    check(voyages.sea_routes(spark, feed[0]).collect(), want, ["from_port", "to_port"], ["distance_km"])
+
+
+def test_ways_through_many_squares(spark):
+    draw = random.Random(4)
+    cells = [row * 3600 + column for row in range(880, 1020, 7) for column in [*range(0, 120, 9), *range(3500, 3600, 9)]]
+    best = np.full((len(cells), len(cells)), np.inf)
+    np.fill_diagonal(best, 0)
+    for a in range(len(cells)):
+        for b in draw.sample(range(len(cells)), 2):
+            if a != b:
+                best[a, b] = best[b, a] = draw.randint(1, 9)
+    links = [(cells[a], cells[b], float(best[a, b])) for a, b in np.argwhere(np.isfinite(best)) if a != b]
+    for k in range(len(cells)):
+        best = np.minimum(best, best[:, k, None] + best[k])
+    ends = range(0, len(cells), 20)
+    got = distances_between(spark.createDataFrame(links, "a long, b long, km double"),
+                            spark.createDataFrame([(cells[i],) for i in ends], "cell long")).collect()
+    assert {(r.source, r.cell): r.km for r in got} == {(cells[i], cells[j]): best[i, j] for i in ends for j in ends if best[i, j] < np.inf}
+
+
+def test_cells_at_the_edges_of_the_map(spark):
+    row = spark.range(1).select(sea_cell(F.lit(3.14), F.lit(180.0)) == sea_cell(F.lit(3.14), F.lit(-180.0)),
+                                sea_cell(F.lit(-90.0), F.lit(-180.0)), sea_cell(F.lit(90.0), F.lit(179.99))).first()
+    assert tuple(row) == (True, 0, 1800 * 3600 + 3599)
+
+
 def test_port_congestion(spark, feed):
     check(voyages.port_congestion(spark, feed[0]).collect(), V.congestion(feed[1]), ["port_id", "hour"],
           ["arrivals", "departures", "most_at_once", "ship_hours"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import math
 import re
 from collections import Counter, defaultdict
@@ -129,6 +130,29 @@ def flows(rows):
                     mean_km=sum(d for _, _, d in v) / len(v)) for k, v in pairs.items()}
 
 
+def sea_routes(rows):
+    """Distances between ports over the whole graph of cells, one port after the other."""
+    label, place, links = port_of_stays(rows), {}, defaultdict(dict)
+    cell = lambda f: (math.floor(f["lat"] * 10), -1800 if f["lon"] == 180 else math.floor(f["lon"] * 10))
+    for fixes in by_ship(rows).values():
+        place |= {f["seq"]: cell(f) for f in fixes if label.get(f["seq"]) == f["seq"]}
+        for a, b in zip(fixes, fixes[1:]):
+            x, y = cell(a), cell(b)
+            if x != y and b["t"] - a["t"] <= HOUR / 2:
+                links[x][y] = links[y][x] = M.haversine(*[(c + 0.5) / 10 for c in x + y])
+    out = {}
+    for a in place:
+        best, queue = {}, [(0.0, place[a])]
+        while queue:
+            d, x = heapq.heappop(queue)
+            if x not in best:
+                best[x] = d
+                for y, step in links[x].items():
+                    heapq.heappush(queue, (d + step, y))
+        out |= {(a, b): dict(distance_km=best[place[b]]) for b in place if a < b and place[b] in best}
+    return out
+
+
 def encounters(rows, limit=0.5):
     tracks = defaultdict(list)
     for f in M.fixes(rows):
