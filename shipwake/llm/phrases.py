@@ -7,14 +7,15 @@ of phrases.  A phrase is taken with the bytes that its strings reach into, and
 each distinct one is looked at once:
 
 * where an earlier document holds the same phrase, all of its strings go;
-* where only the trigger is shared, the strings are put in corpus order: what
-  follows the triggers is sorted (the suffix array of the parse), and within
-  strings that go on alike, what precedes the trigger decides (the suffixes of
-  the dictionary).  Neighbours in that order that agree on ``length`` bytes are
-  the same string, and its earliest document keeps it.
-
-Suffixes need no longer order than ``length`` bytes, so each trigger's part of
-the order is built on its own, next to all others of the corpus.
+* where only the trigger is shared, the strings are put in corpus order.  What
+  goes on from the triggers is sorted first (the suffix array of the parse).  The
+  bytes before them, taken back one at a time, rank the phrases' own suffixes
+  (the suffix array of the dictionary), and ties keep the order of the parse.
+  Neighbours in that order that agree on ``length`` bytes are the same string,
+  and its earliest document keeps it.
+
+Equal strings have equal triggers and need no longer order than ``length``
+bytes, so buckets of triggers build their parts of the order side by side.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ GRAM = 16
 
 _UPPER = np.uint64(0xFFFFFFFF00000000)
 _LOWER = np.uint64(0x00000000FFFFFFFF)
-_ODD = np.uint64(0xD6E8FEB86659FD93)
 _SHARED_BEFORE, _SHARED_TRIGGER = 1, 2
 
 #: What a phrase is known by: the hashes of its trigger and of all its bytes.
@@ -45,6 +45,13 @@ def _changes(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return trigger, trigger | phrase
 
 
+def _heads(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal pairs."""
+    new = np.ones(len(first), bool)
+    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return new
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest value of every ``width`` neighbours."""
     n, span = len(values) - width + 1, 1
@@ -115,34 +122,38 @@ def _judge_phrases(keys: np.ndarray, block: np.ndarray) -> np.ndarray:
 
 
 def _judge_strings(phrases: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """For each phrase, bit d is set if an earlier document holds its string that starts d bytes before the trigger."""
+    """For each phrase, bit d is set if an earlier document holds its string that starts d bytes before the trigger.
+
+    The parse is put in order by what follows from the trigger on.  The order of
+    the strings that start one byte earlier follows from it by a stable sort on that byte alone, and so on back.
+    """
     length = phrases["right"].shape[1]
     wide = np.zeros((len(phrases), -(-length // 8) * 8), np.uint8)
     wide[:, :length] = phrases["right"]
-    follows = np.lexsort((*wide.view(">u8").T[::-1], phrases["trigger"]))
-    phrases, right = phrases[follows], phrases["right"][follows]
-    trigger, order = phrases["trigger"], phrases["order"]
+    parse = np.lexsort(wide.view(">u8").T[::-1])
+    phrases, right = phrases[parse], phrases["right"][parse]
     differs = right[1:] != right[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
-    common[trigger[1:] != trigger[:-1]] = -1
-    found, precedes = np.zeros(len(phrases), np.uint64), np.zeros(len(phrases), np.uint64)
+    order, left, before, after = (np.ascontiguousarray(phrases[name]) for name in ("order", "left", "before", "after"))
+    found, follows = np.zeros(len(phrases), np.uint64), np.zeros(len(phrases), np.int64)
+    # The phrases in corpus order of their strings, and each one's rank among the beginnings that end at a trigger.
+    corpus, begins = np.arange(len(phrases)), np.zeros(len(phrases), np.int64)
     for d in range(length - GRAM + 1):
         if d:
-            precedes = mix(precedes + phrases["left"][:, -d] + np.uint64(1))
-        alike = np.zeros(len(phrases), np.uint64)
-        np.cumsum(common < length - d, out=alike[1:])
-        some = np.flatnonzero((phrases["before"] >= d) & (phrases["after"] >= length - d))
+            corpus = corpus[before[corpus] >= d]
+            byte = left[corpus, -d]
+            by_byte = np.argsort(byte, kind="stable")
+            corpus = corpus[by_byte]
+            begins[corpus] = np.cumsum(_heads(byte[by_byte], begins[corpus]))
+        np.cumsum(common < length - d, out=follows[1:])
+        some = corpus[after[corpus] >= length - d]
         if not len(some):
             continue
-        string = mix(precedes[some] * _ODD + alike[some])
-        by_string = np.argsort(string)
-        some, string = some[by_string], string[by_string]
-        new = np.ones(len(some), bool)
-        new[1:] = string[1:] != string[:-1]
+        new = _heads(begins[some], follows[some])
         earliest = np.minimum.reduceat(order[some], np.flatnonzero(new))[np.cumsum(new) - 1]
         found[some[order[some] > earliest]] |= np.uint64(1 << d)
     result = np.empty(len(phrases), np.uint64)
-    result[follows] = found
+    result[parse] = found
     return result
 
 

@@ -56,6 +56,20 @@ def test_strings_stay_with_their_first_document(docs, texts):
     assert found == expected
 
 
+def test_texts_of_few_letters(spark):
+    draw = np.random.default_rng(5)
+    raw = [bytes(draw.choice([97, 98], n).tolist()) * 3 for n in draw.integers(1, 70, 40)]
+    raw += [b"a" * 300, b"a" * 49 + b"b" + b"a" * 300, b"ab" * 90, raw[3][:60] + raw[5][-60:]]
+    first = {}
+    for i, b in enumerate(raw):
+        for at in range(len(b) - 49):
+            first.setdefault(b[at:at + 50], i)
+    gone = [len({j for at in range(len(b) - 49) if first[b[at:at + 50]] < i for j in range(at, at + 50)}) for i, b in enumerate(raw)]
+    rows = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(raw)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_earlier_strings(rows).collect()} == dict(enumerate(gone))
+    assert any(gone)
+
+
 def test_unlike_strings_with_half_a_hash_in_common_stay(spark):
     # Made up so that the texts of a pair share their trigger and 32 bits of the hash of all their bytes.
     pairs = [(333775, 742557), (655232, 646891), (916723, 616788), (502342, 763856)]
