@@ -49,7 +49,8 @@ def close_pairs(places: DataFrame, moment: str, ship: str, limit_km: float) -> D
         low, high = (F.floor((F.col(a) + d) / side) for d in (-1.001 * limit_km, 1.001 * limit_km))
         reached = reached.withColumn(a, F.explode(F.sequence(low, high)))
     reached = reached.withColumn("_cube", _cube([F.col(a) for a in "xyz"])).drop(*"xyz")
-    return (home.join(reached, [moment, "_cube"]).filter(F.col(f"{ship}_a") < F.col(f"{ship}_b"))
+    # Either side can be far larger than the table it was made from, so neither is sent to every task.
+    return (home.hint("merge").join(reached, [moment, "_cube"]).filter(F.col(f"{ship}_a") < F.col(f"{ship}_b"))
             .withColumn("km", haversine_km(F.col("_lat"), F.col("_lon"), F.col("Latitude"), F.col("Longitude")))
             .filter(F.col("km") <= limit_km).select(f"{ship}_a", f"{ship}_b", moment, "km"))
 

@@ -86,6 +86,15 @@ def test_encounters(spark, feed):
           ["end_time", "min_distance_km"])
 
 
+def test_places_that_were_multiplied_are_not_sent_to_every_task(spark):
+    """A small table can grow to many places, which its size does not tell."""
+    places = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 0.001), (3, 0.0, 1.0)], "ship long, Latitude double, Longitude double") \
+        .withColumn("instant", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    pairs = close_pairs(places, "instant", "ship", 0.5)
+    assert [(r.ship_a, r.ship_b, r["count"]) for r in pairs.groupBy("ship_a", "ship_b").count().collect()] == [(1, 2, 50)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_collision_risk(spark, feed):
     check(voyages.collision_risk(spark, feed[0]).collect(), V.collisions(feed[1]), ["mmsi_a", "mmsi_b"], ["closest_km", "closest_at"])
 
