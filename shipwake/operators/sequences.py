@@ -34,7 +34,8 @@ def carry_forward(df: DataFrame, key: str, order: list[str], bucket: Column, lat
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     handed = ends.select(key, "_bucket", *[F.last(f"_{n}", True).over(earlier).alias(f"_{n}") for n in values])
     local = keyed.select("*", *[F.last(v, True).over(upto[n]).alias(f"_own_{n}") for n, v in values.items()])
-    return local.join(handed, [key, "_bucket"]).select(
+    # There is a row for each key and bucket, too many to send to every task of a long feed.
+    return local.join(handed.hint("merge"), [key, "_bucket"]).select(
         *df.columns, *[F.coalesce(f"_own_{n}", f"_{n}").alias(n) for n in values])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.geo import destination_point, haversine_km
+from shipwake.operators.sequences import carry_forward
 from shipwake.operators.tracks import link_previous
 
 
@@ -90,3 +91,15 @@ def test_forecast_uses_the_latest_usable_report(spark):
     assert rows[5].from_seq == 1 and rows[5].Latitude == 10.0 and rows[5].Longitude == 20.0
     assert rows[5].forecast_time == dt.datetime(2026, 3, 2, 11, 0)
     assert rows[6].Longitude < 0 and rows[6].forecast_time is None
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hours_of_ships_are_not_sent_to_every_task(spark):
+    """A long feed has far more ships' hours than fit into one message."""
+    df = spark.createDataFrame([(1, 5, 1), (1, 6, 2)], "k bigint, t bigint, seq bigint")
+    followed = carry_forward(df, "k", ["t", "seq"], F.col("t"), before={"last": F.col("seq")})
+    assert {r.seq: r.last for r in followed.collect()} == {1: None, 2: 1}
+    assert "Broadcast" not in plan_of(followed)
