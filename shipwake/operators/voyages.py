@@ -34,7 +34,7 @@ def running_count(df: DataFrame, key: str, order: list[str], bucket: Column, fla
     totals = local.groupBy(key, "_bucket").agg(F.sum(F.col(flag)).alias("_bucket_total"))
     before_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_bucket_total").over(before_w), F.lit(0)).alias("_before"))
-    return (local.join(offsets, [key, "_bucket"])
+    return (local.join(offsets.hint("merge"), [key, "_bucket"])
             .withColumn(out, (F.col("_before") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_before"))
 

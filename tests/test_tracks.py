@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shipwake.functions.geo import destination_point, haversine_km
 from shipwake.operators.sequences import carry_forward
 from shipwake.operators.tracks import link_previous
+from shipwake.operators.voyages import running_count
 
 
 def test_link_previous_equals_a_window_lag(spark):
@@ -103,3 +104,10 @@ def test_hours_of_ships_are_not_sent_to_every_task(spark):
     followed = carry_forward(df, "k", ["t", "seq"], F.col("t"), before={"last": F.col("seq")})
     assert {r.seq: r.last for r in followed.collect()} == {1: None, 2: 1}
     assert "Broadcast" not in plan_of(followed)
+
+
+def test_counts_of_hours_are_not_sent_to_every_task(spark):
+    df = spark.createDataFrame([(1, 5, 1), (1, 6, 1)], "k bigint, t bigint, flag int")
+    counted = running_count(df, "k", ["t"], F.col("t"), "flag", "n")
+    assert {r.t: r.n for r in counted.collect()} == {5: 1, 6: 2}
+    assert "Broadcast" not in plan_of(counted)
