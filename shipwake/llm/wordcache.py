@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Memory that a worker's remembered chunks may take before it starts afresh.
-MOST_BYTES = 240 << 20
+#: Memory that a worker's remembered chunks may take.
+MOST_BYTES = 64 << 20
 #: What a remembered chunk takes beside its text and its ids.
 ENTRY_BYTES = 100
 
@@ -31,22 +31,36 @@ def chunks_of(text: str | None) -> list[str]:
 
 
 class ChunkEncoder(dict):
-    """Maps chunks to their ids as packed 32-bit integers, and encodes the ones it has not seen."""
+    """Maps chunks to their ids as packed 32-bit integers, and encodes the ones it has not seen.
+
+    When half of the memory is filled, what it holds becomes the older half, and the older half
+    before it goes.  Chunks found in the older half are kept on, so common ones stay.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self._encode = encode
-        self.held = 0
+        self._half = MOST_BYTES // 2
+        self._older: dict[str, bytes] = {}
+        self._newer_bytes = self._older_bytes = 0
+
+    @property
+    def held(self) -> int:
+        """About how much memory the remembered chunks take."""
+        return self._newer_bytes + self._older_bytes
 
     def __missing__(self, chunk: str) -> bytes:
-        packed = array("I", self._encode(chunk)).tobytes()
+        packed = self._older.get(chunk)
+        if packed is None:
+            packed = array("I", self._encode(chunk)).tobytes()
         size = ENTRY_BYTES + sys.getsizeof(chunk) + sys.getsizeof(packed)
-        if self.held + size > MOST_BYTES:
-            self.clear()
-            self.held = 0
-        if size <= MOST_BYTES:
+        if size <= self._half:
+            if self._newer_bytes + size > self._half:
+                self._older, self._older_bytes = dict(self), self._newer_bytes
+                self.clear()
+                self._newer_bytes = 0
             self[chunk] = packed
-            self.held += size
+            self._newer_bytes += size
         return packed
 
     def text(self, text: str | None) -> bytes:

@@ -34,6 +34,15 @@ def test_remembered_chunks_stay_within_their_memory(monkeypatch):
         assert sum(len(packed) for packed in encoder.values()) <= encoder.held <= 20_000
 
 
+def test_common_chunks_stay_remembered_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(wordcache, "MOST_BYTES", 20_000)
+    asked = []
+    encoder = wordcache.ChunkEncoder(lambda chunk: asked.append(chunk) or [len(chunk)])
+    for i in range(1000):
+        encoder.text(f"common rare{i}")
+    assert asked.count("common") == 1 and len(asked) == 1001
+
+
 def test_pieces_hold_every_token_once_without_padding(docs, texts, vocabulary):
     library = Tokenizer.from_file(vocabulary)
     documents, sequences = {}, {}
