@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from feedgen import feed_df, message
+from shipwake.plans.batch import archive_messages_by_type
 from shipwake.session import scratch_dir
 from shipwake.sources.archive import archive_cells, load_capture_lines, read_archive, write_archive
 
@@ -38,3 +39,12 @@ def test_archive_round_trip_keeps_members(spark):
     back = read_archive(spark, path)
     assert sorted((r.MessageType, r.Message, r.MetaData) for r in back.collect()) == \
         sorted((r.MessageType, r.Message, r.MetaData) for r in cells.collect())
+
+
+def test_archive_is_read_back_once(spark, tmp_path):
+    """Replayed records count once, and the counts do not come from another reading of the archive."""
+    values = [message("PositionReport", 1, 1.0, 2.0), message("positionreport", 2, 3.0, 4.0), message("PositionReport", 3, 5.0, 6.0), b"{bad"]
+    feed_df(spark, values, replay_batches=[0]).write.parquet(f"{tmp_path}/ais_feed.parquet")
+    counts = archive_messages_by_type(spark, str(tmp_path))
+    assert sorted(map(tuple, counts.collect())) == [("PositionReport", 2), ("positionreport", 1)]
+    assert "csv" not in counts._jdf.queryExecution().toString().lower()
