@@ -379,8 +379,15 @@ def quarantine(stream: DataFrame, root: str, checkpoint: str,
                trigger_seconds: float | None = None) -> StreamingQuery:
     spark = stream.sparkSession
     table = EpochTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    return _start(stream.writeStream.foreachBatch(lambda df, epoch: table.write(quarantine_rows(df), epoch)),
-                  checkpoint, trigger_seconds)
+
+    def process(batch_df: DataFrame, epoch: int) -> None:
+        batch = messages.decode(batch_df).persist()
+        try:
+            table.write(quarantine_rows(batch), epoch)
+        finally:
+            batch.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, trigger_seconds)
 
 
 # ------------------------------------------------------------------ recent positions
