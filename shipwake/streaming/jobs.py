@@ -546,10 +546,14 @@ def feed_bridge(stream: DataFrame, boxes: DataFrame, root: str, checkpoint: str,
     rejects = EpochTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def process(batch_df: DataFrame, epoch: int) -> None:
-        published, rejected = bridge_batch(batch_df, boxes, chosen)
-        topic.write(published, epoch)
-        rejects.write(rejected, epoch)
-        summary = rejected.groupBy("reason").count().collect()
+        batch = messages.decode(batch_df).persist()
+        try:
+            published, rejected = bridge_batch(batch, boxes, chosen)
+            topic.write(published, epoch)
+            rejects.write(rejected, epoch)
+        finally:
+            batch.unpersist()
+        summary = rejects.read(among=[epoch]).groupBy("reason").count().collect()
         for row in summary:
             _LOG.warning("epoch %s: skipped %d malformed records (%s)", epoch, row["count"], row["reason"])
 
