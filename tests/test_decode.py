@@ -140,3 +140,8 @@ def test_identity_text_keeps_its_digits(spark):
     rows = [(i, f'{{"MessageType": "T", "Message": {{}}, "MetaData": {{"MMSI": 5, "MMSI_String": {v}}}}}'.encode()) for i, v in enumerate(values)]
     got = {r.seq: r.MMSI_String for r in messages.metadata(spark.createDataFrame(rows, "seq long, msg_value binary")).collect()}
     assert [got[i] for i in (0, 1, 2, 3, 5, 6, 7)] == ["257990001.0", "1e3", "3000000000", "0012", None, 'a"b', "12.50"]
+
+
+def test_a_message_is_parsed_once(spark):
+    plan = messages.decode(feed_df(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
