@@ -45,6 +45,18 @@ def live_map(feed: DataFrame) -> DataFrame:
             .select("ShipMMSI", "Latitude", "Longitude", "x", "y", "first_seq", "last_seq"))
 
 
+def continued_map(changed: DataFrame, known: DataFrame) -> DataFrame:
+    """The live map's rows of the ships in ``changed``, continued from what was ``known`` of them.
+
+    A ship moves only to a position that arrived later, and keeps the seq at which it was first seen.
+    """
+    values = ["Latitude", "Longitude", "x", "y", "last_seq"]
+    both = changed.join(known.select("ShipMMSI", F.struct(*values, "first_seq").alias("_known")), "ShipMMSI", "left")
+    newest = lambda c: F.when(F.col("_known.last_seq") > F.col("last_seq"), F.col(f"_known.{c}")).otherwise(F.col(c)).alias(c)
+    return both.select("ShipMMSI", *map(newest, values), F.least("first_seq", "_known.first_seq").alias("first_seq")) \
+        .select(*changed.columns)
+
+
 def boxes_usable(boxes: DataFrame) -> DataFrame:
     """Boxes that can hold anything: no null bound and min not above max."""
     return boxes.filter(F.col("lat_min").isNotNull() & F.col("lat_max").isNotNull()

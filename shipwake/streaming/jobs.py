@@ -215,17 +215,17 @@ def live_positions(stream: DataFrame, root: str, checkpoint: str,
                    trigger_seconds: float | None = None) -> StreamingQuery:
     """Keep every ship's last plottable position current; ships never expire.
 
-    The streaming aggregate runs in update mode: each trigger emits the ships
-    that changed, and the sink writes only those.
+    Each trigger writes the ships that changed.  What is known of a ship is read from the
+    map itself, so a trigger costs as much as its records and the map, however many
+    partitions the session shuffles into.
     """
     table = live_table(stream.sparkSession, root)
-    positions = messages.raw_positions(stream, dedupe=False)
-    latest = live.latest_positions(positions)
 
-    def upsert(updates: DataFrame, epoch: int) -> None:
-        table.write(live.project_to_pixels(updates).select(*stored_columns(LIVE_SCHEMA)), epoch)
+    def upsert(batch_df: DataFrame, epoch: int) -> None:
+        changed = live.continued_map(live.live_map(batch_df), table.read(before=epoch))
+        table.write(changed.select(*stored_columns(LIVE_SCHEMA)), epoch)
 
-    return _start(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_seconds)
+    return _start(stream.writeStream.foreachBatch(upsert), checkpoint, trigger_seconds)
 
 
 def live_table(spark, root: str) -> KeyedTable:
