@@ -11,9 +11,12 @@ it is an item again.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +33,56 @@ POOL = 1024
 PIECES = ("doc_tokens long, start long, length long, sequence_id long, offset long, ids binary")
 
 
+#: Latin letters with one form each, and marks other than the apostrophe, which may belong to letters.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_LATIN = re.compile(f"[{LETTERS}]+")
+
+
+class LibraryEncoder(ChunkEncoder):
+    """Encodes chunks by the tokenizers library.
+
+    The rules that fold a text and find its words cost more than the merges within a
+    word, and most chunks are letters with some marks behind them.  If the vocabulary folds
+    letters one by one, to small ones, and parts them from marks, its model takes such words directly.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        super().__init__(lambda chunk: self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        self.merge = self.tokenizer.model.tokenize
+        self.marks = lru_cache(maxsize=4096)(super().pack)
+        self.folded = {ord(c): "".join(self.words(c)) for c in LETTERS}
+        together = [LETTERS.translate(self.folded)]
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.direct = (self.words(LETTERS) == self.words(LETTERS.lower()) == together
+                       and self.words(ascii_lowercase) == [ascii_lowercase]
+                       and all(self.words(LETTERS + mark)[:1] == together for mark in MARKS)
+                       and all(token.rstrip(MARKS).strip(LETTERS) for token in added))
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text as the model takes them."""
+        fold, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        folded = fold.normalize_str(text) if fold else text
+        return [word for word, _ in split.pre_tokenize_str(folded)] if split else [folded]
+
+    def pack(self, chunk: str) -> bytes:
+        """Encode a chunk that is not remembered; its word may be, in small letters and without marks."""
+        word = chunk.rstrip(MARKS)
+        if not (self.direct and word.isalpha() and (word.isascii() or _LATIN.fullmatch(word))):
+            return super().pack(chunk)
+        small = word.lower()
+        packed = self.recall(small) if small != chunk else None
+        if packed is None:
+            folded = small if small.isascii() else small.translate(self.folded)
+            packed = array("I", [token.id for token in self.merge(folded)]).tobytes()
+        return packed + self.marks(chunk[len(word):]) if len(word) < len(chunk) else packed
+
+
 @lru_cache(maxsize=1)
-def _worker_encoder(vocabulary: str) -> ChunkEncoder:
+def _worker_encoder(vocabulary: str) -> LibraryEncoder:
     """The encoder of this worker process, which remembers words from one task to the next."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+    return LibraryEncoder(vocabulary)
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:

@@ -52,7 +52,7 @@ class ChunkEncoder(dict):
     def __missing__(self, chunk: str) -> bytes:
         packed = self._older.get(chunk)
         if packed is None:
-            packed = array("I", self._encode(chunk)).tobytes()
+            packed = self.pack(chunk)
         size = ENTRY_BYTES + sys.getsizeof(chunk) + sys.getsizeof(packed)
         if size <= self._half:
             if self._newer_bytes + size > self._half:
@@ -63,6 +63,14 @@ class ChunkEncoder(dict):
             self._newer_bytes += size
         return packed
 
+    def pack(self, chunk: str) -> bytes:
+        """Encode a chunk that is not remembered."""
+        return array("I", self._encode(chunk)).tobytes()
+
+    def recall(self, chunk: str) -> bytes | None:
+        """The ids of a chunk, if they are remembered."""
+        return self.get(chunk) or self._older.get(chunk)
+
     def text(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, chunks_of(text)))
 

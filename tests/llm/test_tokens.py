@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from shipwake.llm import wordcache
 from shipwake.llm.bpe import decode_ids, encode_texts
-from shipwake.llm.packing import closest_fill, pack_documents, pack_lengths
+from shipwake.llm.packing import LibraryEncoder, closest_fill, pack_documents, pack_lengths
 
 
 def test_ids_and_decoded_text_equal_the_library(docs, vocabulary):
@@ -43,6 +43,22 @@ def test_common_chunks_stay_remembered_when_memory_is_full(monkeypatch):
     assert asked.count("common") == 1 and len(asked) == 1001
 
 
+def test_plain_words_skip_the_general_rules(vocabulary, monkeypatch):
+    library = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = LibraryEncoder(file.read())
+    asked, by_rules = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda chunk: asked.append(chunk) or by_rules(chunk))
+    plain = ["harbour", "Harbour,", "HARBOUR", "Çà", "çà...", "straße", "ÿÝ!?", "a_", "x<|", "über"]
+    others = ["it's", "7th", "a-b", "a<|endoftext|>", "<|endoftext|>.", "e\u0301t", "ªº", "İx", "ΣΑΣ", "汉"]
+    for mark in (",", "...", "!?", "_", "<|"):
+        encoder.marks(mark)
+    asked.clear()
+    for chunk in [*plain, *others, *plain]:
+        assert encoder.text(chunk) == np.array(library.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+    assert asked == others
+
+
 def test_pieces_hold_every_token_once_without_padding(docs, texts, vocabulary):
     library = Tokenizer.from_file(vocabulary)
     documents, sequences = {}, {}
